@@ -53,6 +53,7 @@ def diff_states(
     *,
     by: Sequence[str] = ("entity", "changed_at"),
     seen: DataFrame | None = None,
+    seen_until: str = "changed_at",
     fields: str = "old",
     nan_is_null: bool = False,
     kinds: Iterable[str] = KINDS,
@@ -63,7 +64,8 @@ def diff_states(
     ``seen`` decides which current rows are new. ``None`` judges them against
     the transition's baseline. Otherwise it is ``[entity, uuid]`` (keys ever
     archived) or ``[entity, uuid, first_seen]``, in which case a key counts as
-    seen for a transition whose ``changed_at`` is at or after ``first_seen``.
+    seen for a transition whose ``seen_until`` column (``changed_at`` by
+    default, or a run number) is at or after ``first_seen``.
 
     ``fields="old"`` compares the baseline row's fields; ``"union"`` compares
     fields present on either side, the absent side being null.
@@ -109,7 +111,7 @@ def diff_states(
                             *([F.col("first_seen").alias("_sf")] if "first_seen" in seen.columns else []))
             cond = (F.col("entity") == F.col("_se")) & (F.col("_k") == F.col("_sk"))
             if "_sf" in s.columns:
-                cond = cond & (F.col("_sf") <= F.col("changed_at"))
+                cond = cond & (F.col("_sf") <= F.col(seen_until))
             else:
                 s = s.distinct()
             fresh = n.join(s, cond, "left_anti")
