@@ -232,6 +232,8 @@ def sync_frames(store: SyncStore, spec: EntitySpec, versions, options: SyncOptio
     (from 1) stands in for an export id."""
     import datetime as dt
     done = _resume(store, None, options, stop_after)
+    if not versions:
+        return done
     prior = store.ledger().where(F.col("entity") == spec.name).agg(F.max("run_seq")).first()[0] or 0
     runs, frames = [], {}
     for i, (ts, df) in enumerate(versions, start=1):
@@ -315,7 +317,17 @@ def _run_batch(store: SyncStore, manifest: dict, build, options: SyncOptions,
         write_text(spark, store.path("batches", b, "STAGED"), "")
     _stop("staging", stop_after)
 
-    loads = spark.read.schema(STAGED_LOADS_SCHEMA).parquet(staged)
+    # The chain numbers states within the batch: main is state 0, run i of the batch is state i.
+    offset = {}
+    for r in manifest["runs"]:
+        offset[r["entity"]] = min(offset.get(r["entity"], r["run_seq"]), r["run_seq"])
+    shift = None
+    for e, first in offset.items():
+        shift = (F.when(F.col("entity") == e, F.lit(first - 1)) if shift is None
+                 else shift.when(F.col("entity") == e, F.lit(first - 1)))
+    runs = runs.withColumn("run_seq", (F.col("run_seq") - shift).cast("int"))
+    loads = spark.read.schema(STAGED_LOADS_SCHEMA).parquet(staged).withColumn(
+        "run_seq", (F.col("run_seq") - shift).cast("int"))
     main0 = spark.read.schema(STAGED_MAIN_SCHEMA).parquet(base).select("entity", "uuid", "data")
     batch_runs = [r["run"] for r in manifest["runs"]]
     history = store.history().where(F.col("entity").isin(entities) & ~F.col("run").isin(batch_runs))
@@ -332,7 +344,7 @@ def _run_batch(store: SyncStore, manifest: dict, build, options: SyncOptions,
                     baseline=options.baseline, new_scope=options.new_scope, fields=options.fields,
                     specs=specs)
     log = log.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
-        F.col("run_seq").cast("int"), F.col("export_id").cast("bigint"), "uuid", "context", "field_name",
+        (F.col("run_seq") + shift).cast("int").alias("run_seq"), F.col("export_id").cast("bigint"), "uuid", "context", "field_name",
         "old_value", "new_value", "changed_at", "entity", "run")
     write_table(log, store.path("change_log"), partition_by=("entity", "run"), mode="overwrite", dynamic=True)
     _stop("log", stop_after)
@@ -348,7 +360,7 @@ def _run_batch(store: SyncStore, manifest: dict, build, options: SyncOptions,
 
     counts = loads.groupBy("entity", "run_seq").agg(F.count(F.lit(1)).alias("n_rows"))
     ledger = runs.join(counts, ["entity", "run_seq"], "left").select(
-        "entity", "export_id", "run_ts", F.col("run_seq").cast("int"), "run",
+        "entity", "export_id", "run_ts", (F.col("run_seq") + shift).cast("int").alias("run_seq"), "run",
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), F.lit(b).alias("batch"))
     write_table(ledger, store.path("runs"), partition_by=("batch",), mode="overwrite", dynamic=True)
     _stop("ledger", stop_after)

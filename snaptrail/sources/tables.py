@@ -14,27 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..entities import ENTITIES
-from ..spec import EntitySpec
+from ..spec import ENTITY_HISTORY_SCHEMA, EntitySpec
+
+
+# Fixed schemas of the worksheet export tables.
+SHEET_SCHEMAS = {
+    "sheet_exports": "export_id bigint, spreadsheet string, worksheet string, exported_at timestamp_ntz, "
+                     "file_name string",
+    "sheet_headers": "export_id bigint, col_no int, header string",
+    "sheet_rows": "export_id bigint, row_no bigint, cells array<string>",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A table of the data folder; known tables are read with their fixed schema."""
+    reader = spark.read.schema(SHEET_SCHEMAS[name]) if name in SHEET_SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_history(spark: SparkSession, data_dir: str, entities: Iterable[str] | None = None) -> DataFrame:
-    h = read_table(spark, data_dir, "main_history").select(
-        "entity", F.col("snapshot_at").cast("timestamp_ntz").alias("snapshot_at"), "uuid", "data")
+    """All archived rows ``[entity, snapshot_at, uuid, data]``, read with the
+    fixed history schema (no footer sampling at planning time)."""
+    h = spark.read.schema(ENTITY_HISTORY_SCHEMA).parquet(f"{data_dir.rstrip('/')}/main_history.parquet")
     if entities is not None:
         h = h.where(F.col("entity").isin(list(entities)))
     return h
 
 
 def read_main(spark: SparkSession, data_dir: str, spec: EntitySpec) -> DataFrame:
-    """A main table with exactly the spec's columns, all text."""
-    df = read_table(spark, data_dir, spec.main_table)
-    have = set(df.columns)
-    return df.select(*[(F.col(c).cast("string") if c in have else F.lit(None).cast("string")).alias(c)
-                       for c in spec.columns])
+    """A main table with exactly the spec's columns, all text (a column the
+    stored table lacks reads as null)."""
+    return spark.read.schema(spec.main_schema()).parquet(f"{data_dir.rstrip('/')}/{spec.main_table}.parquet")
 
 
 def read_mains(spark: SparkSession, data_dir: str, specs: Iterable[EntitySpec] | None = None) -> dict[str, DataFrame]:
