@@ -15,7 +15,10 @@ from ..operators import audit, history as H, snapshots as S
 from ..session import work_root
 from ..sources.store import read_back, write_table
 from ..sources.tables import read_history, read_mains
-from .sqltext import detect_changes_sql
+from .sqltext import (
+    ALL_TAGS_SQL, DELETED_TAGS_SQL, NEW_TAGS_SQL, detect_changes_sql, mains_as_maps_sql, over_replay,
+    replay_log_sql,
+)
 
 DEFAULT_RUN_TS = "2025-04-01 00:00:00"
 
@@ -187,3 +190,121 @@ def rekey_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_changes_per_record_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.approx_changes_per_record_quantiles(replay_log(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB, tables registered under their names) -------------------------
+
+HISTORY_REPLAY_LOG_SQL = replay_log_sql("old")
+HISTORY_REPLAY_LOG_UNION_FIELDS_SQL = replay_log_sql("union")
+
+LATEST_SNAPSHOT_TIME_SQL = "SELECT entity, max(snapshot_at) AS snapshot_at FROM main_history GROUP BY entity"
+
+SNAPSHOT_ROW_COUNTS_SQL = """
+SELECT s.entity, s.snapshot_at, s.n_rows, s.n_distinct_uuid, s.n_missing_uuid, coalesce(f.n_fields, 0) AS n_fields
+FROM (SELECT entity, snapshot_at, count(*) AS n_rows, count(DISTINCT uuid) AS n_distinct_uuid,
+             count(*) FILTER (WHERE uuid IS NULL OR uuid = 'nan') AS n_missing_uuid
+      FROM main_history GROUP BY entity, snapshot_at) s
+LEFT JOIN (SELECT entity, snapshot_at, count(DISTINCT k) AS n_fields
+           FROM main_history, unnest(map_keys(data)) AS u(k) GROUP BY entity, snapshot_at) f
+  ON s.entity = f.entity AND s.snapshot_at = f.snapshot_at"""
+
+EXPLODE_HISTORY_PAYLOAD_SQL = """
+SELECT entity, snapshot_at, uuid, unnest(map_keys(data)) AS field_name, unnest(map_values(data)) AS value
+FROM main_history"""
+
+NAN_TOKEN_AUDIT_SQL = """
+SELECT entity, snapshot_at, field_name, count(*) FILTER (WHERE value = 'nan') AS n_nan,
+       count(*) FILTER (WHERE value IS NULL) AS n_null, count(*) AS n_entries
+FROM (""" + EXPLODE_HISTORY_PAYLOAD_SQL + """) GROUP BY entity, snapshot_at, field_name"""
+
+SEEN_KEYS_TABLE_SQL = """
+SELECT entity, uuid, min(snapshot_at) AS first_seen, max(snapshot_at) AS last_seen,
+       count(DISTINCT snapshot_at) AS n_snapshots
+FROM main_history WHERE uuid IS NOT NULL GROUP BY entity, uuid"""
+
+HISTORY_RETENTION_PRUNE_SQL = """
+SELECT entity, snapshot_at, uuid, data FROM main_history
+WHERE snapshot_at >= TIMESTAMP '2025-03-01 00:00:00'"""
+
+LEGACY_NAN_CLEANUP_SQL = """
+SELECT entity, snapshot_at, CASE WHEN uuid = 'nan' THEN NULL ELSE uuid END AS uuid,
+       map(map_keys(data), list_transform(map_values(data),
+           lambda v: CASE WHEN v = 'nan' THEN NULL ELSE v END)) AS data
+FROM main_history"""
+
+SNAPSHOT_ROWS_SQL = f"""
+SELECT entity, TIMESTAMP '{DEFAULT_RUN_TS}' AS snapshot_at, uuid, data FROM ({mains_as_maps_sql()})"""
+
+STATE_AS_OF_SQL = f"""
+WITH mains AS ({mains_as_maps_sql()}),
+pick AS (SELECT entity, min(snapshot_at) AS as_of FROM main_history
+         WHERE snapshot_at > TIMESTAMP '2025-02-15 00:00:00' GROUP BY entity)
+SELECT h.entity, p.as_of, h.uuid, h.data FROM main_history h JOIN pick p
+  ON h.entity = p.entity AND h.snapshot_at = p.as_of
+UNION ALL
+SELECT m.entity, CAST(NULL AS TIMESTAMP), m.uuid, m.data FROM mains m
+WHERE m.entity NOT IN (SELECT entity FROM pick)"""
+
+CHANGE_TIMELINE_SQL = over_replay("""
+SELECT *, CAST(row_number() OVER (PARTITION BY entity, uuid, field_name
+       ORDER BY changed_at, old_value NULLS FIRST, new_value NULLS FIRST, context NULLS FIRST) AS INTEGER)
+       AS change_no
+FROM log WHERE uuid IS NOT NULL""")
+
+FIELD_CHANGE_FREQUENCY_SQL = over_replay(f"""
+SELECT entity, field_name, count(*) AS n_changes, count(DISTINCT uuid) AS n_records,
+       count(*) FILTER (WHERE new_value IS NULL) AS n_to_null,
+       count(*) FILTER (WHERE old_value IS NULL) AS n_from_null
+FROM log WHERE field_name NOT IN {ALL_TAGS_SQL} GROUP BY entity, field_name""")
+
+CHANGE_SUMMARY_PER_RUN_SQL = over_replay(f"""
+SELECT entity, changed_at,
+       count(*) FILTER (WHERE field_name NOT IN {ALL_TAGS_SQL}) AS n_changed_cells,
+       count(DISTINCT uuid) FILTER (WHERE field_name NOT IN {ALL_TAGS_SQL}) AS n_records_changed,
+       count(*) FILTER (WHERE field_name IN {NEW_TAGS_SQL}) AS n_new,
+       count(*) FILTER (WHERE field_name IN {DELETED_TAGS_SQL}) AS n_deleted
+FROM log GROUP BY entity, changed_at""")
+
+TOP_EDITED_RECORDS_SQL = over_replay(f"""
+SELECT entity, rank, uuid, n_changes FROM (
+  SELECT entity, uuid, n_changes,
+         CAST(row_number() OVER (PARTITION BY entity ORDER BY n_changes DESC, uuid) AS INTEGER) AS rank
+  FROM (SELECT entity, uuid, count(*) AS n_changes FROM log
+        WHERE field_name NOT IN {ALL_TAGS_SQL} AND uuid IS NOT NULL GROUP BY entity, uuid))
+WHERE rank <= 10""")
+
+COSMETIC_CHANGES_SQL = over_replay(f"""
+SELECT * FROM log WHERE field_name NOT IN {ALL_TAGS_SQL} AND old_value IS NOT NULL AND new_value IS NOT NULL
+  AND lower(regexp_replace(old_value, '^\\s+|\\s+$', '', 'g'))
+    = lower(regexp_replace(new_value, '^\\s+|\\s+$', '', 'g'))""")
+
+FLIP_FLOP_CELLS_SQL = over_replay(f"""
+, cells AS (SELECT *, row_number() OVER (PARTITION BY entity, uuid, field_name
+            ORDER BY changed_at, old_value NULLS FIRST, new_value NULLS FIRST) AS pos
+            FROM log WHERE field_name NOT IN {ALL_TAGS_SQL} AND uuid IS NOT NULL)
+SELECT entity, uuid, field_name, count(*) AS n_changes FROM cells c
+WHERE EXISTS (SELECT 1 FROM cells i JOIN cells j ON i.entity = j.entity AND i.uuid = j.uuid
+              AND i.field_name = j.field_name AND i.pos < j.pos
+              AND i.old_value IS NOT DISTINCT FROM j.new_value AND i.new_value IS NOT DISTINCT FROM j.old_value
+              WHERE i.entity = c.entity AND i.uuid = c.uuid AND i.field_name = c.field_name)
+GROUP BY entity, uuid, field_name""")
+
+ACCOUNT_CHANGE_ACTIVITY_SQL = over_replay(f"""
+SELECT CASE entity WHEN 'centers' THEN context[2] ELSE context[1] END AS account, entity,
+       count(*) FILTER (WHERE field_name NOT IN {ALL_TAGS_SQL}) AS n_changed,
+       count(*) FILTER (WHERE field_name IN {NEW_TAGS_SQL}) AS n_new,
+       count(*) FILTER (WHERE field_name IN {DELETED_TAGS_SQL}) AS n_deleted
+FROM log WHERE entity <> 'functions' GROUP BY 1, 2""")
+
+CHANGED_RECORDS_FEED_SQL = over_replay(f"""
+, mains AS ({mains_as_maps_sql()})
+SELECT m.entity, m.uuid, m.data FROM mains m
+WHERE m.uuid IS NOT NULL AND m.uuid <> 'nan' AND EXISTS (
+  SELECT 1 FROM log l WHERE l.entity = m.entity AND l.uuid = m.uuid
+  AND l.changed_at >= TIMESTAMP '2025-03-01 00:00:00')""")
+
+REKEY_CANDIDATES_SQL = over_replay(f"""
+SELECT DISTINCT d.entity, d.changed_at, d.old_value AS label, d.uuid AS old_uuid, n.uuid AS new_uuid
+FROM log d JOIN log n ON d.entity = n.entity AND d.changed_at = n.changed_at AND d.old_value = n.new_value
+WHERE d.field_name IN {DELETED_TAGS_SQL} AND n.field_name IN {NEW_TAGS_SQL}
+  AND d.uuid IS NOT NULL AND d.uuid <> 'nan' AND n.uuid IS NOT NULL AND n.uuid <> 'nan' AND d.uuid <> n.uuid""")

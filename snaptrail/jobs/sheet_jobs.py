@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..entities import ENTITIES
+from ..functions.text import MISSING_TOKENS
 from ..sources import sheets
 from .sync_jobs import exports_of
 
@@ -63,3 +65,45 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.unionByName(clean.select(
         F.concat(F.lit("export:"), F.col("export_id").cast("string")).alias("source"), key.alias("key_value")))
     return key_violations(out, ["source"], "key_value")
+
+
+# ---- reference SQL (DuckDB, tables registered under their names) -------------------------
+
+_TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS) + ")"
+
+BLANK_ROW_QUARANTINE_SQL = f"""
+SELECT export_id, row_no, CAST(len(cells) AS INTEGER) AS n_cells FROM sheet_rows
+WHERE len(list_filter(cells, lambda c: c IS NOT NULL AND c NOT IN {_TOKENS_SQL})) = 0"""
+
+
+def _columns_sql() -> str:
+    rows = ", ".join(f"('{s.name}', '{c}')" for s in ENTITIES.values() for c in s.columns)
+    return f"SELECT * FROM (VALUES {rows}) v(worksheet, column_name)"
+
+
+_NORMALIZED_SQL = f"""
+SELECT h.export_id, h.col_no, h.header, e.worksheet,
+       regexp_replace(replace(replace(lower(regexp_replace(coalesce(h.header, ''), '^\\s+|\\s+$', '', 'g')),
+                                      chr(10), ' '), ' ', '_'), '[^\\p{{L}}\\p{{N}}_]', '', 'g') AS column_name
+FROM sheet_headers h LEFT JOIN sheet_exports e ON h.export_id = e.export_id"""
+
+NORMALIZE_HEADERS_SQL = f"""
+WITH n AS ({_NORMALIZED_SQL}), cols AS ({_columns_sql()})
+SELECT export_id, col_no, header, column_name,
+       EXISTS (SELECT 1 FROM cols c WHERE c.worksheet = n.worksheet AND c.column_name = n.column_name) AS known,
+       count(*) OVER (PARTITION BY export_id, column_name) > 1 AS collides
+FROM n"""
+
+ABSENT_COLUMNS_REPORT_SQL = f"""
+WITH n AS ({_NORMALIZED_SQL}), cols AS ({_columns_sql()})
+SELECT e.export_id, c.column_name FROM sheet_exports e JOIN cols c ON c.worksheet = e.worksheet
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.export_id = e.export_id AND n.column_name = c.column_name)"""
+
+MISSING_TOKEN_COUNTS_SQL = f"""
+WITH n AS ({_NORMALIZED_SQL}), cols AS ({_columns_sql()}),
+cells AS (SELECT export_id, unnest(cells) AS token, generate_subscripts(cells, 1) AS col_no FROM sheet_rows)
+SELECT n.worksheet, n.column_name, c.token, count(*) AS n_cells
+FROM cells c JOIN n ON n.export_id = c.export_id AND n.col_no = c.col_no
+WHERE c.token IN {_TOKENS_SQL}
+  AND EXISTS (SELECT 1 FROM cols k WHERE k.worksheet = n.worksheet AND k.column_name = n.column_name)
+GROUP BY n.worksheet, n.column_name, c.token"""

@@ -47,3 +47,70 @@ WHERE b.entity = {e} AND (b.uuid IS NULL OR NOT EXISTS (
             "base AS (SELECT h.entity, h.uuid, h.data FROM main_history h JOIN latest l\n"
             "         ON h.entity = l.entity AND h.snapshot_at = l.s)\n"
             + "\nUNION ALL".join(parts))
+
+
+def mains_as_maps_sql(specs=None) -> str:
+    """Every main table as ``(entity, uuid, data)`` rows (DuckDB)."""
+    specs = list(ENTITIES.values()) if specs is None else specs
+    parts = []
+    for s in specs:
+        keys = ", ".join(_q(c) for c in s.columns)
+        vals = ", ".join(f"CAST({c} AS VARCHAR)" for c in s.columns)
+        parts.append(f"SELECT {_q(s.name)} AS entity, uuid, map([{keys}], [{vals}]) AS data FROM {s.main_table}")
+    return "\nUNION ALL ".join(parts)
+
+
+def entity_case(fn, specs=None) -> str:
+    specs = list(ENTITIES.values()) if specs is None else specs
+    return "(CASE entity " + " ".join(f"WHEN {_q(s.name)} THEN {fn(s)}" for s in specs) + " END)"
+
+
+def replay_log_sql(fields: str = "old") -> str:
+    """Each snapshot against the next one (or main), as a query over maps."""
+    def ctx(d):
+        return entity_case(lambda s: "[" + ", ".join(f"{d}[{_q(c)}]" for c in s.context) + "]")
+
+    def label(d):
+        return entity_case(lambda s: f"{d}[{_q(s.label)}]")
+
+    new_tag = entity_case(lambda s: _q(s.new_tag))
+    del_tag = entity_case(lambda s: _q(s.deleted_tag))
+    keys = "map_keys(b.data)" if fields == "old" else "list_distinct(list_concat(map_keys(b.data), map_keys(c.data)))"
+    return f"""
+WITH mains AS ({mains_as_maps_sql()}),
+t AS (SELECT entity, snapshot_at, lead(snapshot_at) OVER (PARTITION BY entity ORDER BY snapshot_at) AS next_at
+      FROM (SELECT DISTINCT entity, snapshot_at FROM main_history)),
+base AS (SELECT entity, snapshot_at AS changed_at, uuid, data FROM main_history),
+cur AS (SELECT h.entity, t.snapshot_at AS changed_at, h.uuid, h.data
+        FROM main_history h JOIN t ON h.entity = t.entity AND h.snapshot_at = t.next_at
+        UNION ALL
+        SELECT m.entity, t.snapshot_at, m.uuid, m.data FROM mains m JOIN t ON m.entity = t.entity AND t.next_at IS NULL),
+changed AS (
+  SELECT c.entity, c.uuid, {ctx('c.data').replace('CASE entity', 'CASE c.entity')} AS context, k AS field_name,
+         b.data[k] AS old_value, c.data[k] AS new_value, c.changed_at
+  FROM base b JOIN cur c ON b.entity = c.entity AND b.changed_at = c.changed_at AND b.uuid = c.uuid
+       AND b.uuid <> 'nan', unnest({keys}) AS u(k)
+  WHERE b.data[k] IS DISTINCT FROM c.data[k]),
+fresh AS (
+  SELECT entity, uuid, {ctx('data')} AS context, {new_tag} AS field_name, CAST(NULL AS VARCHAR) AS old_value,
+         {label('data')} AS new_value, changed_at
+  FROM cur c
+  WHERE uuid IS NULL OR uuid = 'nan' OR NOT EXISTS (
+    SELECT 1 FROM main_history h WHERE h.entity = c.entity AND h.uuid = c.uuid AND h.snapshot_at <= c.changed_at)),
+gone AS (
+  SELECT entity, uuid, {ctx('data')} AS context, {del_tag} AS field_name, {label('data')} AS old_value,
+         CAST(NULL AS VARCHAR) AS new_value, changed_at
+  FROM base b
+  WHERE uuid IS NULL OR uuid = 'nan' OR NOT EXISTS (
+    SELECT 1 FROM cur c WHERE c.entity = b.entity AND c.changed_at = b.changed_at AND c.uuid = b.uuid))
+SELECT * FROM changed UNION ALL SELECT * FROM fresh UNION ALL SELECT * FROM gone"""
+
+
+ALL_TAGS_SQL = "(" + ", ".join(_q(t) for s in ENTITIES.values() for t in s.tags) + ")"
+NEW_TAGS_SQL = "(" + ", ".join(_q(s.new_tag) for s in ENTITIES.values()) + ")"
+DELETED_TAGS_SQL = "(" + ", ".join(_q(s.deleted_tag) for s in ENTITIES.values()) + ")"
+
+
+def over_replay(select: str) -> str:
+    """A query over the replayed log, named ``log``."""
+    return f"WITH log AS ({replay_log_sql()})\n{select}"
