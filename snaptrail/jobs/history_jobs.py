@@ -38,6 +38,42 @@ def detect_changes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN
     return H.detect_changes(hist, cur, run_ts)
 
 
+def cell_changes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Only the changed-cell rows of :func:`detect_changes`."""
+    hist, cur = load(spark, data_dir)
+    return H.detect_changes(hist, cur, run_ts, kinds=("changed",))
+
+
+def new_rows(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Only the new-row events of :func:`detect_changes` (uuid never archived)."""
+    hist, cur = load(spark, data_dir)
+    return H.detect_changes(hist, cur, run_ts, kinds=("new",))
+
+
+def deleted_rows(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Only the deleted-row events of :func:`detect_changes`."""
+    hist, cur = load(spark, data_dir)
+    return H.detect_changes(hist, cur, run_ts, kinds=("deleted",))
+
+
+def match_on_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current main rows paired with their versions in the latest snapshot."""
+    hist, cur = load(spark, data_dir)
+    return H.match_on_key(H.latest_snapshot(hist), cur)
+
+
+def never_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current main rows whose uuid was never archived."""
+    hist, cur = load(spark, data_dir)
+    return H.never_seen_keys(cur, hist)
+
+
+def vanished_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the latest snapshot whose uuid is gone from the current main table."""
+    hist, cur = load(spark, data_dir)
+    return H.vanished_keys(H.latest_snapshot(hist), cur)
+
+
 def snapshot_rows(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     mains = read_mains(spark, data_dir)
     out = None

@@ -16,6 +16,12 @@ def sheet_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.clean_exports(rows, headers, exports).select("export_id", "row_no", "worksheet", "record")
 
 
+def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows that survive the blank-row rule (some cell is not missing)."""
+    rows, _, _ = exports_of(spark, data_dir)
+    return rows.where(~sheets.blank_row(F.col("cells")))
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     _, headers, exports = exports_of(spark, data_dir)
     return sheets.normalized_headers(headers, exports)

@@ -73,6 +73,19 @@ def tech_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entity_sync(spark, data_dir, "tech")
 
 
+def sync_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored run per worksheet: its newest accepted export loaded onto the
+    stored tables (archive, replace, log)."""
+    from pyspark.sql import Window
+    rows, headers, exports = exports_of(spark, data_dir)
+    checks = validate_exports(rows, headers, exports)
+    w = Window.partitionBy("worksheet").orderBy(F.col("exported_at").desc(), F.col("export_id").desc())
+    newest = checks.where("accepted").withColumn("_n", F.row_number().over(w)).where("_n = 1").select("export_id")
+    store = seeded_store(spark, data_dir, "sync-cycle")
+    sync_exports(store, rows, headers, exports.join(newest, "export_id", "left_semi"))
+    return store_log(store)
+
+
 def all_entities_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_log(run_sync(spark, data_dir, purpose="all-sync"))
 

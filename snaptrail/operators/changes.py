@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..entities import ALL_TAGS, ENTITIES
 from ..functions.payload import (
-    context_of, deleted_tag_of, differs, label_of, match_key, new_tag_of, payload_get,
+    context_of, deleted_tag_of, differs, label_of, match_key, new_tag_of,
 )
 from ..spec import LOG_COLUMNS, EntitySpec
 
@@ -84,37 +84,43 @@ def diff_states(
     parts: list[DataFrame] = []
 
     if "changed" in kinds:
-        pairs = (b.select(*by, "_k", F.col("data").alias("_old"))
-                 .join(n.select(*by, "_k", "uuid", F.col("data").alias("_new")), [*by, "_k"], "inner"))
+        pairs = (b.where(F.col("_k").isNotNull()).select(*by, "_k", F.col("data").alias("_old"))
+                 .join(n.where(F.col("_k").isNotNull()).select(*by, "_k", "uuid", F.col("data").alias("_new")),
+                       [*by, "_k"], "inner"))
+        # One hash merge of the two payloads per pair (linear in the field count);
+        # the old value is wrapped so that an absent field is told from a null one.
+        merged = F.map_zip_with(
+            F.transform_values("_old", lambda k, v: F.struct(v.alias("v"))), F.col("_new"),
+            lambda k, o, v: F.struct(o.isNotNull().alias("in_old"), o["v"].alias("old_value"),
+                                     v.alias("new_value")))
+        cells = pairs.select(*by, "uuid", "_new", F.explode(merged).alias("field_name", "_c"))
+        keep = differs(F.col("_c.old_value"), F.col("_c.new_value"))
         if fields == "old":
-            cells = pairs.select(*by, "uuid", "_new", F.explode("_old").alias("field_name", "old_value"))
-            cells = cells.withColumn("new_value", payload_get(F.col("_new"), F.col("field_name")))
-        else:
-            cells = pairs.select(
-                *by, "uuid", "_old", "_new",
-                F.explode(F.array_union(F.map_keys("_old"), F.map_keys("_new"))).alias("field_name"))
-            cells = cells.select(
-                *by, "uuid", "_new", "field_name",
-                payload_get(F.col("_old"), F.col("field_name")).alias("old_value"),
-                payload_get(F.col("_new"), F.col("field_name")).alias("new_value"))
+            keep = F.col("_c.in_old") & keep
         parts.append(
-            cells.where(differs(F.col("old_value"), F.col("new_value")))
+            cells.where(keep)
             .select(*by, "uuid", context_of(F.col("_new"), ent, specs).alias("context"),
-                    "field_name", "old_value", "new_value"))
+                    "field_name", F.col("_c.old_value").alias("old_value"),
+                    F.col("_c.new_value").alias("new_value")))
 
     if "new" in kinds:
+        # A missing key never matches: such rows skip the join instead of all
+        # hashing to one reducer.
+        keyed_n = n.where(F.col("_k").isNotNull())
         if seen is None:
-            fresh = n.join(b.select(*by, "_k"), [*by, "_k"], "left_anti")
+            fresh = keyed_n.join(b.where(F.col("_k").isNotNull()).select(*by, "_k"), [*by, "_k"], "left_anti")
         else:
             s = seen.select(F.col("entity").alias("_se"),
                             match_key(F.col("uuid"), nan_is_null).alias("_sk"),
                             *([F.col("first_seen").alias("_sf")] if "first_seen" in seen.columns else []))
+            s = s.where(F.col("_sk").isNotNull())
             cond = (F.col("entity") == F.col("_se")) & (F.col("_k") == F.col("_sk"))
             if "_sf" in s.columns:
                 cond = cond & (F.col("_sf") <= F.col(seen_until))
             else:
                 s = s.distinct()
-            fresh = n.join(s, cond, "left_anti")
+            fresh = keyed_n.join(s, cond, "left_anti")
+        fresh = fresh.unionByName(n.where(F.col("_k").isNull()))
         parts.append(fresh.select(
             *by, "uuid", context_of(F.col("data"), ent, specs).alias("context"),
             new_tag_of(ent, specs).alias("field_name"),
@@ -122,7 +128,9 @@ def diff_states(
             label_of(F.col("data"), ent, specs).alias("new_value")))
 
     if "deleted" in kinds:
-        gone = b.join(n.select(*by, "_k"), [*by, "_k"], "left_anti")
+        gone = (b.where(F.col("_k").isNotNull())
+                .join(n.where(F.col("_k").isNotNull()).select(*by, "_k"), [*by, "_k"], "left_anti")
+                .unionByName(b.where(F.col("_k").isNull())))
         parts.append(gone.select(
             *by, "uuid", context_of(F.col("data"), ent, specs).alias("context"),
             deleted_tag_of(ent, specs).alias("field_name"),

@@ -85,6 +85,7 @@ def detect_changes(
     *,
     new_scope: str = "history",
     fields: str = "old",
+    kinds: Iterable[str] = ("changed", "new", "deleted"),
     specs: Iterable[EntitySpec] | None = None,
 ) -> DataFrame:
     """The log one run writes: each entity's current rows ``[entity, uuid,
@@ -98,7 +99,30 @@ def detect_changes(
         seen = history.select("entity", "uuid")
     elif new_scope != "baseline":
         raise ValueError(f"new_scope must be 'history' or 'baseline', not {new_scope!r}")
-    return diff_states(base, cur, seen=seen, fields=fields, specs=specs).select(*LOG_COLUMNS)
+    return diff_states(base, cur, seen=seen, fields=fields, kinds=kinds, specs=specs).select(*LOG_COLUMNS)
+
+
+def match_on_key(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Current rows paired with their archived versions (inner equi-join on
+    entity and uuid; a null uuid matches nothing; repeats pair up fully):
+    ``[entity, uuid, old_data, new_data]``."""
+    b = baseline.where(F.col("uuid").isNotNull()).select("entity", "uuid", F.col("data").alias("old_data"))
+    n = current.where(F.col("uuid").isNotNull()).select("entity", "uuid", F.col("data").alias("new_data"))
+    return b.join(n, ["entity", "uuid"], "inner")
+
+
+def never_seen_keys(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Current rows whose uuid is null or absent from all of the entity's history."""
+    keys = history.where(F.col("uuid").isNotNull()).select("entity", "uuid").distinct()
+    keyed = current.where(F.col("uuid").isNotNull()).join(keys, ["entity", "uuid"], "left_anti")
+    return keyed.unionByName(current.where(F.col("uuid").isNull())).select("entity", "uuid", "data")
+
+
+def vanished_keys(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Baseline rows whose uuid is null or has no current row."""
+    keys = current.where(F.col("uuid").isNotNull()).select("entity", "uuid")
+    keyed = baseline.where(F.col("uuid").isNotNull()).join(keys, ["entity", "uuid"], "left_anti")
+    return keyed.unionByName(baseline.where(F.col("uuid").isNull())).select("entity", "uuid", "data")
 
 
 def replay_transitions(history: DataFrame, mains: DataFrame) -> tuple[DataFrame, DataFrame]:

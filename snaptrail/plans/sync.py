@@ -112,17 +112,31 @@ def run_key(ts, export_id) -> str:
 
 
 class SyncStore:
+    """The stored tables of a set of entities under ``root``.
+
+    A store can start from existing tables without copying them: ``base``
+    history rows (entity-tagged) and ``base`` main tables are read as they
+    are, new snapshots and logs are written under ``root``, and a main table
+    written under ``root`` replaces its base."""
+
     def __init__(self, spark: SparkSession, root: str, specs: Iterable[EntitySpec] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = {s.name: s for s in (ENTITIES.values() if specs is None else specs)}
+        self.base_history: DataFrame | None = None
+        self.base_mains: dict[str, DataFrame] = {}
 
     # ---- paths and reads -------------------------------------------------------------------
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     def history(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY_STORE_SCHEMA).parquet(self.path("history"))
+        own = self.spark.read.schema(HISTORY_STORE_SCHEMA).parquet(self.path("history"))
+        if self.base_history is None:
+            return own
+        base = self.base_history.where(F.col("entity").isin(list(self.specs))).select(
+            "snapshot_at", "uuid", "data", "entity", F.lit("base").alias("run"))
+        return base.unionByName(own)
 
     def change_log(self) -> DataFrame:
         return self.spark.read.schema(LOG_STORE_SCHEMA).parquet(self.path("change_log"))
@@ -132,6 +146,8 @@ class SyncStore:
 
     def main(self, entity: str) -> DataFrame:
         spec = self.specs[entity]
+        if entity in self.base_mains and not exists(self.spark, self.path("main", entity, "_SUCCESS")):
+            return self.base_mains[entity].select(*spec.columns)
         return self.spark.read.schema(spec.main_schema()).parquet(self.path("main", entity))
 
     def main_states(self, entities: Iterable[str]) -> DataFrame:
@@ -143,10 +159,11 @@ class SyncStore:
 
     # ---- set-up ----------------------------------------------------------------------------
     def create_tables(self) -> "SyncStore":
-        """Empty main, history, change-log and ledger tables with fixed schemas."""
+        """Empty main, history, change-log and ledger tables with fixed schemas
+        (main tables only where no base table stands in for them)."""
         empty = self.spark.createDataFrame
         for name, spec in self.specs.items():
-            if not exists(self.spark, self.path("main", name)):
+            if name not in self.base_mains and not exists(self.spark, self.path("main", name)):
                 empty([], spec.main_schema()).write.mode("overwrite").parquet(self.path("main", name))
         for sub, schema in (("history", HISTORY_STORE_SCHEMA), ("change_log", LOG_STORE_SCHEMA),
                             ("runs", RUNS_SCHEMA)):
@@ -155,18 +172,11 @@ class SyncStore:
         return self
 
     def seed(self, history: DataFrame, mains: dict[str, DataFrame]) -> "SyncStore":
-        """Start the store from existing tables: entity-tagged history rows and
-        main tables with the entities' columns."""
-        self.create_tables()
-        h = history.where(F.col("entity").isin(list(self.specs))).select(
-            "snapshot_at", "uuid", "data", "entity",
-            F.concat(F.date_format("snapshot_at", "yyyyMMdd'T'HHmmssSSSSSS"), F.lit("-0")).alias("run"))
-        write_table(h, self.path("history"), partition_by=("entity", "run"), mode="append")
-        for name, df in mains.items():
-            if name in self.specs:
-                spec = self.specs[name]
-                df.select(*spec.columns).write.mode("overwrite").parquet(self.path("main", name))
-        return self
+        """Start the store from existing tables, read in place: entity-tagged
+        history rows and main tables with the entities' columns."""
+        self.base_history = history
+        self.base_mains = {k: v for k, v in mains.items() if k in self.specs}
+        return self.create_tables()
 
 
 def _stop(step: str, stop_after: str | None) -> None:

@@ -59,6 +59,6 @@ def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
                 out.extend((eid, i + 1, header, r) for i, r in enumerate(body))
             yield _pd.DataFrame(out, columns=["export_id", "row_index", "header", "cells"])
 
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    files = (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), "value"))
     return files.mapInPandas(parse, CSV_ROWS_SCHEMA)
