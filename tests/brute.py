@@ -162,3 +162,204 @@ def sync_all(data_dir, *, baseline="latest", new_scope="history", missing_as=Non
             seen = {h[2] for h in history if h[2] is not None} if new_scope == "history" else None
             out += diff(entity, base, main, seen=seen, ts=ts)
     return out
+
+
+def _states(data_dir):
+    """{entity: [(state_at or None for main, [(uuid, data)])]} in time order."""
+    hist = table(data_dir, "main_history")
+    m = mains(data_dir)
+    out = {}
+    for entity in ENTITIES:
+        rows = [r for r in hist if r["entity"] == entity]
+        times = sorted({r["snapshot_at"] for r in rows})
+        states = [(t, [(r["uuid"], dict(r["data"])) for r in rows if r["snapshot_at"] == t]) for t in times]
+        states.append((None, m[entity]))
+        out[entity] = states
+    return out
+
+
+def returned_keys(data_dir):
+    out = []
+    for entity, states in _states(data_dir).items():
+        held = defaultdict(set)
+        for i, (_, rows) in enumerate(states):
+            for u, _d in rows:
+                if u is not None and u != "nan":
+                    held[u].add(i)
+        for u, idx in held.items():
+            idx = sorted(idx)
+            for a, b in zip(idx, idx[1:]):
+                if b - a > 1:
+                    out.append((entity, u, states[a][0], states[b][0]))
+    return out
+
+
+def record_versions(data_dir):
+    out = []
+    for entity, states in _states(data_dir).items():
+        times = [t for t, _ in states]
+        frm = [None] + [times[i - 1] for i in range(1, len(times) - 1)] + ([times[-2]] if len(times) > 1 else [])
+        to = times[:-1] + [None]
+        per = defaultdict(dict)
+        bad = set()
+        for i, (_, rows) in enumerate(states):
+            for u, d in rows:
+                if u is None or u == "nan":
+                    continue
+                if i in per[u]:
+                    bad.add(u)
+                per[u][i] = d
+        for u, by_state in per.items():
+            if u in bad:
+                continue
+            runs = []
+            for i in sorted(by_state):
+                if runs and runs[-1][1] == i - 1 and runs[-1][2] == by_state[i]:
+                    runs[-1][1] = i
+                else:
+                    runs.append([i, i, by_state[i]])
+            for n, (a, b, d) in enumerate(runs, start=1):
+                out.append((entity, u, n, frm[a], to[b], d))
+    return out
+
+
+def redundant_snapshots(data_dir):
+    from collections import Counter
+    out = []
+    for entity, states in _states(data_dir).items():
+        snaps = states[:-1]
+        for (pt, prow), (t, rows) in zip(snaps, snaps[1:]):
+            bag_ = Counter((u, tuple(sorted(d.items(), key=lambda x: x[0]))) for u, d in rows)
+            pbag = Counter((u, tuple(sorted(d.items(), key=lambda x: x[0]))) for u, d in prow)
+            if bag_ == pbag:
+                out.append((entity, t, pt, len(rows)))
+    return out
+
+
+def schema_drift_report(data_dir):
+    out = []
+    for entity, states in _states(data_dir).items():
+        fields = [set().union(*[set(d) for _, d in rows]) if t is not None else set(ENTITIES[entity].columns)
+                  for t, rows in states]
+        for i in range(1, len(states)):
+            for f in fields[i] - fields[i - 1]:
+                out.append((entity, states[i - 1][0], states[i][0], f, "added"))
+            for f in fields[i - 1] - fields[i]:
+                out.append((entity, states[i - 1][0], states[i][0], f, "dropped"))
+    return out
+
+
+def state_as_of(data_dir, ts):
+    out = {}
+    for entity, states in _states(data_dir).items():
+        later = [(t, rows) for t, rows in states[:-1] if t > ts]
+        out[entity] = later[0] if later else (None, states[-1][1])
+    return out
+
+
+def state_diff(data_dir, t1, t2):
+    a, b = state_as_of(data_dir, t1), state_as_of(data_dir, t2)
+    out = []
+    for entity in ENTITIES:
+        out += diff(entity, a[entity][1], b[entity][1], seen=None, nan_is_null=True, ts=t2)
+    return out
+
+
+def export_dry_run(data_dir):
+    clean = clean_exports(data_dir)
+    reasons = validate(clean)
+    hist = table(data_dir, "main_history")
+    m = mains(data_dir)
+    out = []
+    for eid, (ws, ts, _, recs) in clean.items():
+        if reasons[eid] is not None:
+            continue
+        rows = [r for r in hist if r["entity"] == ws]
+        if m[ws]:
+            base = m[ws]
+        elif rows:
+            top = max(r["snapshot_at"] for r in rows)
+            base = [(r["uuid"], dict(r["data"])) for r in rows if r["snapshot_at"] == top]
+        else:
+            base = []
+        seen = {r["uuid"] for r in rows if r["uuid"] is not None} | {u for u, _ in m[ws] if u is not None}
+        out += [(eid, *x) for x in diff(ws, base, [(r["uuid"], r) for r in recs], seen=seen, ts=ts)]
+    return out
+
+
+def first_load(data_dir):
+    clean = clean_exports(data_dir)
+    reasons = validate(clean)
+    out = []
+    for entity in ENTITIES:
+        runs = sorted((e[1], eid) for eid, e in clean.items() if e[0] == entity and reasons[eid] is None)
+        if runs:
+            ts, eid = runs[0]
+            out += diff(entity, [], [(r["uuid"], r) for r in clean[eid][3]], seen=set(), ts=ts)
+    return out
+
+
+def arrival_anomalies(data_dir):
+    from collections import Counter
+    exports = table(data_dir, "sheet_exports")
+    heads = defaultdict(list)
+    for h in table(data_dir, "sheet_headers"):
+        heads[h["export_id"]].append((h["col_no"], h["header"]))
+    rows = defaultdict(Counter)
+    for r in table(data_dir, "sheet_rows"):
+        rows[r["export_id"]][tuple(r["cells"])] += 1
+    out = []
+    for e in exports:
+        late = [o["export_id"] for o in exports if o["worksheet"] == e["worksheet"]
+                and o["export_id"] < e["export_id"] and o["exported_at"] > e["exported_at"]]
+        if late:
+            out.append((e["export_id"], "late", e["worksheet"], min(late)))
+        red = [o["export_id"] for o in exports if o["worksheet"] == e["worksheet"]
+               and o["export_id"] < e["export_id"] and o["exported_at"] == e["exported_at"]
+               and sorted(heads[o["export_id"]]) == sorted(heads[e["export_id"]])
+               and rows[o["export_id"]] == rows[e["export_id"]]]
+        if red:
+            out.append((e["export_id"], "redelivery", e["worksheet"], min(red)))
+    return out
+
+
+def primary_key_check(data_dir):
+    from collections import Counter
+    clean = clean_exports(data_dir)
+    out = []
+    for name in ("accounts", "centers"):
+        spec = ENTITIES[name]
+        sources = [(spec.main_table, [r.get(spec.primary_key) for r in table(data_dir, spec.main_table)])]
+        sources += [(f"export:{eid}", [r[spec.primary_key] for r in recs])
+                    for eid, (ws, _, _, recs) in clean.items() if ws == name]
+        for src, keys in sources:
+            for k, n in Counter(keys).items():
+                if k is None or n > 1:
+                    out.append((src, k, n))
+    return out
+
+
+def components(edges):
+    """{(entity, uuid): (component_id, size)} by union-find."""
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for e, a, b in edges:
+        for x in ((e, a), (e, b)):
+            parent.setdefault(x, x)
+        ra, rb = find((e, a)), find((e, b))
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = defaultdict(list)
+    for x in parent:
+        groups[find(x)].append(x)
+    out = {}
+    for root, members in groups.items():
+        cid = min(u for _, u in members)
+        for m in members:
+            out[m] = (cid, len(members))
+    return out
