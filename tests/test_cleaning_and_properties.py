@@ -159,3 +159,19 @@ def test_work_root_uses_the_checkpoint_folder(spark):
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert work_root(spark, "x").startswith(base.rstrip("/"))
     assert tempfile.gettempdir()
+
+
+def test_row_numbers_of_a_hot_group_span_partitions(spark):
+    from snaptrail.operators.audit import row_number_within
+    # One group holds most rows, as the legacy missing uuid does in a real history.
+    rows = [("hot", i % 97, f"v{i % 13}") for i in range(3000)] + [(f"g{i % 40}", i, "x") for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t int, v string").repartition(8)
+    out = row_number_within(df, ["g"], [F.col("t"), F.col("v")], "n").collect()
+    assert df.repartitionByRange("g", "t", "v").select(F.spark_partition_id()).distinct().count() > 1
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r["g"], []).append(((r["t"], r["v"]), r["n"]))
+    for g, items in by_group.items():
+        assert sorted(n for _, n in items) == list(range(1, len(items) + 1))
+        ordered = [k for k, _ in sorted(items, key=lambda x: x[1])]
+        assert ordered == sorted(ordered)
