@@ -166,8 +166,14 @@ def test_row_numbers_of_a_hot_group_span_partitions(spark):
     # One group holds most rows, as the legacy missing uuid does in a real history.
     rows = [("hot", i % 97, f"v{i % 13}") for i in range(3000)] + [(f"g{i % 40}", i, "x") for i in range(400)]
     df = spark.createDataFrame(rows, "g string, t int, v string").repartition(8)
-    out = row_number_within(df, ["g"], [F.col("t"), F.col("v")], "n").collect()
-    assert df.repartitionByRange("g", "t", "v").select(F.spark_partition_id()).distinct().count() > 1
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # keep the range partitions apart on this small input
+    try:
+        assert df.repartitionByRange("g", "t", "v").where("g = 'hot'") \
+            .select(F.spark_partition_id()).distinct().count() > 1
+        out = row_number_within(df, ["g"], [F.col("t"), F.col("v")], "n").collect()
+    finally:
+        spark.conf.unset(key)
     by_group = {}
     for r in out:
         by_group.setdefault(r["g"], []).append(((r["t"], r["v"]), r["n"]))
