@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..entities import ENTITIES
 from ..operators.changes import diff_states, flatten_context
 from ..operators.history import latest_snapshot, mains_as_states
+from ..operators.sizing import small
 from ..plans.sync import STEPS, SyncOptions, SyncStopped, SyncStore, sync_exports
 from ..session import work_root
 from ..sources.sheets import clean_exports, validate_exports
@@ -159,7 +160,8 @@ def export_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stored tables, each judged alone; nothing is written."""
     rows, headers, exports = exports_of(spark, data_dir)
     checks = validate_exports(rows, headers, exports).where("accepted")
-    runs = checks.select("export_id", F.col("worksheet").alias("entity"), F.col("exported_at").alias("changed_at"))
+    runs = small(checks.select("export_id", F.col("worksheet").alias("entity"),
+                               F.col("exported_at").alias("changed_at")))
     hist = read_history(spark, data_dir)
     main = mains_as_states(read_mains(spark, data_dir))
     non_empty = main.select("entity").distinct()

@@ -18,6 +18,7 @@ from ..entities import ENTITIES
 from ..functions.payload import match_key, row_to_payload, run_timestamp
 from ..spec import LOG_COLUMNS, EntitySpec
 from .changes import diff_states, first_seen_keys
+from .sizing import small
 
 
 def main_as_state(main: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -129,7 +130,7 @@ def replay_transitions(history: DataFrame, mains: DataFrame) -> tuple[DataFrame,
     """Baseline and current rows for every stored transition, keyed by
     ``(entity, changed_at)`` with ``changed_at`` the baseline's snapshot time:
     each snapshot is compared with the next one, the latest with main."""
-    times = snapshot_times(history)
+    times = small(snapshot_times(history))
     baseline = history.select("entity", F.col("snapshot_at").alias("changed_at"), "uuid", "data")
     successor = times.where(F.col("prev_at").isNotNull()).select(
         "entity", "snapshot_at", F.col("prev_at").alias("changed_at"))
@@ -165,8 +166,8 @@ def state_as_of(history: DataFrame, mains: DataFrame, ts) -> DataFrame:
     than ``ts``, else main. ``[entity, as_of, uuid, data]``; ``as_of`` is null
     for rows taken from main."""
     t = run_timestamp(ts)
-    pick = (history.select("entity", "snapshot_at").where(F.col("snapshot_at") > t)
-            .groupBy("entity").agg(F.min("snapshot_at").alias("snapshot_at")))
+    pick = small(history.select("entity", "snapshot_at").where(F.col("snapshot_at") > t)
+                 .groupBy("entity").agg(F.min("snapshot_at").alias("snapshot_at")))
     from_hist = history.join(pick, ["entity", "snapshot_at"], "left_semi")
     from_hist = from_hist.select("entity", F.col("snapshot_at").alias("as_of"), "uuid", "data")
     from_main = mains.join(pick.select("entity"), "entity", "left_anti").select(

@@ -1,0 +1,26 @@
+"""Broadcasting small metadata tables behind a measured size bound.
+
+Per-run, per-snapshot and per-export tables (run lists, snapshot times, column
+positions) are joined to data-sized tables on keys such as ``(entity,
+snapshot_at)`` or ``export_id``. A shuffle join on such a key would send a
+whole snapshot or export to one task, so these sides are broadcast -- but only
+after counting them: beyond the bound the plain join is used and Spark's
+adaptive execution handles skew.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a metadata table broadcast to every task (a few MB at most).
+MAX_BROADCAST_ROWS = 500_000
+
+
+def small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` cached and marked for broadcast when it has at most ``max_rows``
+    rows; otherwise ``df`` unchanged."""
+    df = df.persist()
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

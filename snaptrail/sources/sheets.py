@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..entities import ENTITIES
 from ..functions.payload import by_entity
 from ..functions.text import MISSING_TOKENS, clean_cell, is_missing, normalize_header
+from ..operators.sizing import small
 from ..spec import EntitySpec
 
 
@@ -73,7 +74,7 @@ def clean_exports(rows: DataFrame, headers: DataFrame, exports: DataFrame, *,
     become null, blank rows are dropped, columns are matched by cleaned name
     and absent ones are null. ``missing_as`` then spells every null cell (the
     older loader wrote ``"nan"``)."""
-    pos = column_positions(headers, exports, specs)
+    pos = small(column_positions(headers, exports, specs))
     kept = rows.where(~blank_row(F.col("cells")))
     j = kept.join(pos, "export_id", "inner")
     n = F.size("cells")
@@ -135,9 +136,9 @@ def missing_token_counts(rows: DataFrame, headers: DataFrame, exports: DataFrame
     Cells are filtered to tokens before they meet the (small) header table."""
     cells = rows.select("export_id", F.posexplode("cells").alias("_i", "token")) \
         .where(F.col("token").isin(list(MISSING_TOKENS)))
-    nh = normalized_headers(headers, exports, specs).where("known").select(
-        "export_id", (F.col("col_no") - 1).alias("_i"), "column_name")
-    ws = exports.select("export_id", "worksheet")
+    nh = small(normalized_headers(headers, exports, specs).where("known").select(
+        "export_id", (F.col("col_no") - 1).alias("_i"), "column_name"))
+    ws = small(exports.select("export_id", "worksheet"))
     return (cells.join(nh, ["export_id", "_i"]).join(ws, "export_id")
             .groupBy("worksheet", "column_name", "token").agg(F.count(F.lit(1)).alias("n_cells")))
 
