@@ -94,6 +94,9 @@ RUNS_SCHEMA = T.StructType([
 ])
 
 
+QUARANTINE_SCHEMA = "export_id bigint, entity string, run_ts timestamp_ntz, reason string"
+
+
 class SyncStopped(RuntimeError):
     """Raised by ``stop_after`` to simulate a crash after a write."""
 
@@ -144,6 +147,14 @@ class SyncStore:
     def ledger(self) -> DataFrame:
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.path("runs"))
 
+    def quarantine(self) -> DataFrame:
+        """Exports that were rejected or skipped, with the reason."""
+        if not exists(self.spark, self.path("quarantine")):
+            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        return self.spark.read.schema(
+            "entity string, run_ts timestamp_ntz, reason string, export_id bigint").parquet(
+            self.path("quarantine")).select("export_id", "entity", "run_ts", "reason")
+
     def main(self, entity: str) -> DataFrame:
         spec = self.specs[entity]
         if entity in self.base_mains and not exists(self.spark, self.path("main", entity, "_SUCCESS")):
@@ -196,16 +207,24 @@ def sync_exports(store: SyncStore, rows: DataFrame, headers: DataFrame, exports:
                                                F.col("exported_at").alias("run_ts"))
     finished = store.ledger().select("export_id")
     pending = accepted.join(finished, "export_id", "left_anti").orderBy("entity", "run_ts", "export_id").collect()
+    stale = []
     if options.skip_stale:
         last = {r["entity"]: r["run_ts"] for r in store.ledger().groupBy("entity").agg(
             F.max("run_ts").alias("run_ts")).collect()}
         kept = []
         for r in sorted(pending, key=lambda r: r["export_id"]):  # arrival order
             if r["entity"] in last and r["run_ts"] <= last[r["entity"]]:
+                stale.append((int(r["export_id"]), r["entity"], r["run_ts"], "stale"))
                 continue
             last[r["entity"]] = r["run_ts"]
             kept.append(r)
         pending = sorted(kept, key=lambda r: (r["entity"], r["run_ts"], r["export_id"]))
+    quarantine = checks.where(~F.col("accepted")).select(
+        "export_id", F.col("worksheet").alias("entity"), F.col("exported_at").alias("run_ts"), "reason")
+    if stale:
+        quarantine = quarantine.unionByName(spark.createDataFrame(stale, QUARANTINE_SCHEMA))
+    # Rejected and skipped exports are recorded with their reason; nothing else is written for them.
+    write_table(quarantine, store.path("quarantine"), partition_by=("export_id",), dynamic=True)
     if not pending:
         return done
     prior = {r["entity"]: r["n"] for r in store.ledger().groupBy("entity").agg(
