@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 
 from ..entities import ENTITIES
 from ..operators.history import main_as_state
+from ..operators.sizing import small
 from ..sources.sheets import clean_exports, validate_exports
 from ..sources.store import exists, read_text, write_table, write_text
 from ..spec import EntitySpec
@@ -202,7 +203,8 @@ def sync_exports(store: SyncStore, rows: DataFrame, headers: DataFrame, exports:
     spark = store.spark
     done = _resume(store, _export_loads(rows, headers, exports, options), options, stop_after)
     exports = exports.where(F.col("worksheet").isin(list(store.specs)))
-    checks = validate_exports(rows, headers, exports, missing_as=options.missing_as)
+    # One row per export, computed once (a cleaning pass over keyed worksheets).
+    checks = small(validate_exports(rows, headers, exports, missing_as=options.missing_as))
     accepted = checks.where("accepted").select("export_id", F.col("worksheet").alias("entity"),
                                                F.col("exported_at").alias("run_ts"))
     finished = store.ledger().select("export_id")

@@ -129,7 +129,8 @@ def validate(clean):
     return reasons
 
 
-def sync_all(data_dir, *, baseline="latest", new_scope="history", missing_as=None, skip_stale=False):
+def sync_all(data_dir, *, baseline="latest", new_scope="history", missing_as=None, skip_stale=False,
+             with_export=False):
     """Run every entity's accepted exports one by one against its stored tables."""
     clean = clean_exports(data_dir, missing_as)
     reasons = validate(clean)
@@ -160,7 +161,25 @@ def sync_all(data_dir, *, baseline="latest", new_scope="history", missing_as=Non
             else:
                 base = []
             seen = {h[2] for h in history if h[2] is not None} if new_scope == "history" else None
-            out += diff(entity, base, main, seen=seen, ts=ts)
+            rows = diff(entity, base, main, seen=seen, ts=ts)
+            out += [(eid, *r) for r in rows] if with_export else rows
+    return out
+
+
+def run_report(data_dir):
+    clean = clean_exports(data_dir)
+    reasons = validate(clean)
+    log = sync_all(data_dir, with_export=True)
+    out = []
+    for eid, (ws, ts, _, recs) in clean.items():
+        order = 1 + sum(1 for o, e in clean.items() if e[0] == ws and (e[1], o) < (ts, eid))
+        rows = [r for r in log if r[0] == eid]
+        spec = ENTITIES[ws]
+        ok = reasons[eid] is None
+        out.append((eid, ws, order, ok, reasons[eid], len(recs) if ok else 0,
+                    sum(1 for r in rows if r[4] not in spec.tags),
+                    sum(1 for r in rows if r[4] == spec.new_tag),
+                    sum(1 for r in rows if r[4] == spec.deleted_tag)))
     return out
 
 

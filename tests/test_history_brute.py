@@ -114,3 +114,39 @@ def test_approximate_profiles_within_tolerance(spark, folder):
     for r in H.approx_distinct_uuids(spark, d).collect():
         n = len(exact[(r["entity"], r["snapshot_at"])])
         assert abs(r["approx_distinct"] - n) <= 0.05 * n
+
+
+def test_sync_run_report(spark):
+    d = path("odd")
+    got = [tuple(r) for r in sync_jobs.sync_run_report(spark, d).collect()]
+    assert bag(got) == bag(brute.run_report(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_value_cardinality_and_change_quantiles_within_tolerance(spark, folder):
+    from collections import Counter, defaultdict
+    d = path(folder)
+    exact = defaultdict(set)
+    nulls = Counter()
+    for e, rows in brute.mains(d).items():
+        for _, data in rows:
+            for c, v in data.items():
+                if v is None:
+                    nulls[(e, c)] += 1
+                else:
+                    exact[(e, c)].add(v)
+    for r in Q.approx_value_cardinality(spark, d).collect():
+        n = len(exact[(r["entity"], r["column_name"])])
+        assert abs(r["approx_distinct"] - n) <= 0.05 * n
+        assert r["n_null"] == nulls[(r["entity"], r["column_name"])]
+    per = defaultdict(Counter)
+    for e, u, _c, f, _o, _n, _t in brute.replay(d):
+        if u is not None and f not in brute.ENTITIES[e].tags:
+            per[e][u] += 1
+    for r in H.approx_changes_per_record_quantiles(spark, d).collect():
+        cs = sorted(per[r["entity"]].values())
+        n = len(cs)
+        assert r["n_records"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            ranks = [i + 1 for i, c in enumerate(cs) if c == r[col]]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
