@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..entities import ALL_TAGS, ENTITIES
 from ..functions.payload import (
-    context_of, deleted_tag_of, differs, label_of, match_key, new_tag_of,
+    context_of, deleted_tag_of, differs, label_of, match_key, new_tag_of, payload_get,
 )
 from ..spec import LOG_COLUMNS, EntitySpec
 
@@ -87,21 +87,23 @@ def diff_states(
         pairs = (b.where(F.col("_k").isNotNull()).select(*by, "_k", F.col("data").alias("_old"))
                  .join(n.where(F.col("_k").isNotNull()).select(*by, "_k", "uuid", F.col("data").alias("_new")),
                        [*by, "_k"], "inner"))
-        # One hash merge of the two payloads per pair (linear in the field count);
-        # the old value is wrapped so that an absent field is told from a null one.
-        merged = F.map_zip_with(
-            F.transform_values("_old", lambda k, v: F.struct(v.alias("v"))), F.col("_new"),
-            lambda k, o, v: F.struct(o.isNotNull().alias("in_old"), o["v"].alias("old_value"),
-                                     v.alias("new_value")))
-        cells = pairs.select(*by, "uuid", "_new", F.explode(merged).alias("field_name", "_c"))
-        keep = differs(F.col("_c.old_value"), F.col("_c.new_value"))
+        # explode + key lookup stays inside whole-stage code generation; a
+        # lambda-based merge (map_zip_with) measured about five times slower.
         if fields == "old":
-            keep = F.col("_c.in_old") & keep
+            cells = pairs.select(*by, "uuid", "_new", F.explode("_old").alias("field_name", "old_value"))
+            cells = cells.withColumn("new_value", payload_get(F.col("_new"), F.col("field_name")))
+        else:
+            cells = pairs.select(
+                *by, "uuid", "_old", "_new",
+                F.explode(F.array_union(F.map_keys("_old"), F.map_keys("_new"))).alias("field_name"))
+            cells = cells.select(
+                *by, "uuid", "_new", "field_name",
+                payload_get(F.col("_old"), F.col("field_name")).alias("old_value"),
+                payload_get(F.col("_new"), F.col("field_name")).alias("new_value"))
         parts.append(
-            cells.where(keep)
+            cells.where(differs(F.col("old_value"), F.col("new_value")))
             .select(*by, "uuid", context_of(F.col("_new"), ent, specs).alias("context"),
-                    "field_name", F.col("_c.old_value").alias("old_value"),
-                    F.col("_c.new_value").alias("new_value")))
+                    "field_name", "old_value", "new_value"))
 
     if "new" in kinds:
         # A missing key never matches: such rows skip the join instead of all

@@ -63,8 +63,11 @@ def column_positions(headers: DataFrame, exports: DataFrame, specs=None) -> Data
 
 
 def blank_row(cells: Column) -> Column:
-    """True when the row is empty or every cell is a missing token."""
-    return F.forall(cells, lambda x: is_missing(x))
+    """True when the row is empty or every cell is a missing token (or null).
+    Written with ``array_except`` rather than a lambda so that it compiles
+    into the generated code of the scan."""
+    missing = F.array(F.lit(None).cast("string"), *[F.lit(t) for t in MISSING_TOKENS])
+    return F.size(F.array_except(cells, missing)) == 0
 
 
 def clean_exports(rows: DataFrame, headers: DataFrame, exports: DataFrame, *,
@@ -74,18 +77,21 @@ def clean_exports(rows: DataFrame, headers: DataFrame, exports: DataFrame, *,
     become null, blank rows are dropped, columns are matched by cleaned name
     and absent ones are null. ``missing_as`` then spells every null cell (the
     older loader wrote ``"nan"``)."""
+    specs = _specs(specs)
     pos = small(column_positions(headers, exports, specs))
     kept = rows.where(~blank_row(F.col("cells")))
     j = kept.join(pos, "export_id", "inner")
     n = F.size("cells")
-    values = F.transform(
-        "positions",
-        lambda p: F.when((p > 0) & (p <= n), clean_cell(F.element_at("cells", p.cast("int"))))
-        .otherwise(F.lit(None).cast("string")))
-    if missing_as is not None:
-        values = F.transform(values, lambda v: F.coalesce(v, F.lit(missing_as)))
-    return j.select("export_id", "row_no", "worksheet", "exported_at",
-                    F.map_from_arrays("columns", values).alias("record"))
+    # One expression per column slot (no lambdas, so the projection is compiled).
+    values = []
+    for i in range(max(len(s.columns) for s in specs)):
+        p = F.coalesce(F.try_element_at("positions", F.lit(i + 1)), F.lit(0)).cast("int")
+        v = F.when((p > 0) & (p <= n), clean_cell(F.try_element_at("cells", p)))
+        if missing_as is not None:
+            v = F.coalesce(v, F.lit(missing_as))
+        values.append(v.cast("string"))
+    record = F.map_from_arrays("columns", F.slice(F.array(*values), 1, F.size("columns")))
+    return j.select("export_id", "row_no", "worksheet", "exported_at", record.alias("record"))
 
 
 def blank_rows(rows: DataFrame) -> DataFrame:
