@@ -358,3 +358,22 @@ FROM mains m
 WHERE m.uuid IS NULL OR NOT EXISTS (
   SELECT 1 FROM main_history h JOIN latest l ON h.entity = l.entity AND h.snapshot_at = l.s
   WHERE h.entity = m.entity AND h.uuid = m.uuid)"""
+
+RETURNED_KEYS_SQL = f"""
+WITH mains AS ({mains_as_maps_sql()}),
+t AS (SELECT entity, snapshot_at, row_number() OVER (PARTITION BY entity ORDER BY snapshot_at) AS idx
+      FROM (SELECT DISTINCT entity, snapshot_at FROM main_history)),
+states AS (SELECT entity, idx, snapshot_at AS state_at FROM t
+           UNION ALL SELECT e.entity, coalesce(max(t.idx), 0) + 1, NULL
+           FROM (SELECT DISTINCT entity FROM mains) e LEFT JOIN t ON t.entity = e.entity GROUP BY e.entity),
+present AS (SELECT DISTINCT h.entity, h.uuid, t.idx FROM main_history h
+            JOIN t ON t.entity = h.entity AND t.snapshot_at = h.snapshot_at
+            WHERE h.uuid IS NOT NULL AND h.uuid <> 'nan'
+            UNION
+            SELECT DISTINCT m.entity, m.uuid, s.idx FROM mains m JOIN states s
+            ON s.entity = m.entity AND s.state_at IS NULL WHERE m.uuid IS NOT NULL AND m.uuid <> 'nan'),
+gaps AS (SELECT entity, uuid, idx, lag(idx) OVER (PARTITION BY entity, uuid ORDER BY idx) AS prev FROM present)
+SELECT g.entity, g.uuid, a.state_at AS last_seen, b.state_at AS back_in
+FROM gaps g JOIN states a ON a.entity = g.entity AND a.idx = g.prev
+JOIN states b ON b.entity = g.entity AND b.idx = g.idx
+WHERE g.idx - g.prev > 1"""

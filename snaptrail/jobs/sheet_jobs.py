@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..entities import ENTITIES
-from ..functions.text import MISSING_TOKENS
 from ..sources import sheets
+from .sqltext import (
+    CLEAN_ROWS_CTES, NORMALIZED_HEADERS_SQL, TOKENS_SQL, columns_sql, export_validation_sql,
+)
 from .sync_jobs import exports_of
 
 
@@ -75,85 +77,46 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB, tables registered under their names) -------------------------
 
-_TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS) + ")"
-
 BLANK_ROW_QUARANTINE_SQL = f"""
 SELECT export_id, row_no, CAST(len(cells) AS INTEGER) AS n_cells FROM sheet_rows
-WHERE len(list_filter(cells, lambda c: c IS NOT NULL AND c NOT IN {_TOKENS_SQL})) = 0"""
-
-
-def _columns_sql() -> str:
-    rows = ", ".join(f"('{s.name}', '{c}')" for s in ENTITIES.values() for c in s.columns)
-    return f"SELECT * FROM (VALUES {rows}) v(worksheet, column_name)"
-
+WHERE len(list_filter(cells, lambda c: c IS NOT NULL AND c NOT IN {TOKENS_SQL})) = 0"""
 
-_NORMALIZED_SQL = f"""
-SELECT h.export_id, h.col_no, h.header, e.worksheet,
-       regexp_replace(replace(replace(lower(regexp_replace(coalesce(h.header, ''), '^\\s+|\\s+$', '', 'g')),
-                                      chr(10), ' '), ' ', '_'), '[^\\p{{L}}\\p{{N}}_]', '', 'g') AS column_name
-FROM sheet_headers h LEFT JOIN sheet_exports e ON h.export_id = e.export_id"""
 
 NORMALIZE_HEADERS_SQL = f"""
-WITH n AS ({_NORMALIZED_SQL}), cols AS ({_columns_sql()})
+WITH n AS ({NORMALIZED_HEADERS_SQL}), cols AS ({columns_sql()})
 SELECT export_id, col_no, header, column_name,
        EXISTS (SELECT 1 FROM cols c WHERE c.worksheet = n.worksheet AND c.column_name = n.column_name) AS known,
        count(*) OVER (PARTITION BY export_id, column_name) > 1 AS collides
 FROM n"""
 
 ABSENT_COLUMNS_REPORT_SQL = f"""
-WITH n AS ({_NORMALIZED_SQL}), cols AS ({_columns_sql()})
+WITH n AS ({NORMALIZED_HEADERS_SQL}), cols AS ({columns_sql()})
 SELECT e.export_id, c.column_name FROM sheet_exports e JOIN cols c ON c.worksheet = e.worksheet
 WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.export_id = e.export_id AND n.column_name = c.column_name)"""
 
 MISSING_TOKEN_COUNTS_SQL = f"""
-WITH n AS ({_NORMALIZED_SQL}), cols AS ({_columns_sql()}),
+WITH n AS ({NORMALIZED_HEADERS_SQL}), cols AS ({columns_sql()}),
 cells AS (SELECT export_id, unnest(cells) AS token, generate_subscripts(cells, 1) AS col_no FROM sheet_rows)
 SELECT n.worksheet, n.column_name, c.token, count(*) AS n_cells
 FROM cells c JOIN n ON n.export_id = c.export_id AND n.col_no = c.col_no
-WHERE c.token IN {_TOKENS_SQL}
+WHERE c.token IN {TOKENS_SQL}
   AND EXISTS (SELECT 1 FROM cols k WHERE k.worksheet = n.worksheet AND k.column_name = n.column_name)
 GROUP BY n.worksheet, n.column_name, c.token"""
 
 
-def _entity_columns_list_sql() -> str:
-    """worksheet -> its column list, as a VALUES table."""
-    rows = ", ".join(f"('{s.name}', [" + ", ".join(f"'{c}'" for c in s.columns) + "])" for s in ENTITIES.values())
-    return f"SELECT * FROM (VALUES {rows}) v(worksheet, columns)"
-
-
-_CLEAN_CTES = f"""
-firstpos AS (SELECT export_id, column_name, min(col_no) AS col_no FROM n GROUP BY export_id, column_name),
-ec AS ({_entity_columns_list_sql()}),
-kept AS (SELECT r.export_id, r.row_no, r.cells FROM sheet_rows r
-         WHERE len(list_filter(r.cells, lambda c: c IS NOT NULL AND c NOT IN {_TOKENS_SQL})) > 0),
-slots AS (SELECT k.export_id, k.row_no, e.worksheet, u.column_name, u.i,
-                 CASE WHEN f.col_no IS NOT NULL AND f.col_no <= len(k.cells)
-                       AND k.cells[f.col_no] NOT IN {_TOKENS_SQL} THEN k.cells[f.col_no] END AS value
-          FROM kept k JOIN sheet_exports e ON e.export_id = k.export_id
-          JOIN ec ON ec.worksheet = e.worksheet
-          CROSS JOIN unnest(ec.columns) WITH ORDINALITY AS u(column_name, i)
-          LEFT JOIN firstpos f ON f.export_id = k.export_id AND f.column_name = u.column_name)"""
-
 SHEET_CLEAN_EXPORT_SQL = f"""
-WITH n AS ({_NORMALIZED_SQL}), {_CLEAN_CTES}
+WITH n AS ({NORMALIZED_HEADERS_SQL}), {CLEAN_ROWS_CTES}
 SELECT export_id, row_no, worksheet, map(list(column_name ORDER BY i), list(value ORDER BY i)) AS record
 FROM slots GROUP BY export_id, row_no, worksheet"""
 
-EXPORT_VALIDATION_SQL = f"""
-WITH n AS ({_NORMALIZED_SQL}), cols AS ({_columns_sql()}), {_CLEAN_CTES},
-hdr AS (SELECT export_id,
-               bool_or(NOT EXISTS (SELECT 1 FROM cols c WHERE c.worksheet = n.worksheet
-                                   AND c.column_name = n.column_name)) AS unknown,
-               count(*) > count(DISTINCT column_name) AS dup
-        FROM n GROUP BY export_id),
-keys AS (SELECT export_id, value AS k FROM slots
-         WHERE (worksheet = 'accounts' AND column_name = 'uuid')
-            OR (worksheet = 'centers' AND column_name = 'cn_unique_key')),
-kk AS (SELECT export_id, bool_or(k IS NULL) AS null_key,
-              count(k) > count(DISTINCT k) AS rep FROM keys GROUP BY export_id),
-r AS (SELECT e.export_id, e.worksheet, e.exported_at,
-             CASE WHEN h.unknown THEN 'unknown_column' WHEN h.dup THEN 'duplicate_column'
-                  WHEN kk.null_key THEN 'null_key' WHEN kk.rep THEN 'repeated_key' END AS reason
-      FROM sheet_exports e LEFT JOIN hdr h ON h.export_id = e.export_id
-      LEFT JOIN kk ON kk.export_id = e.export_id)
-SELECT export_id, worksheet, exported_at, reason IS NULL AS accepted, reason FROM r"""
+EXPORT_VALIDATION_SQL = export_validation_sql()
+
+PRIMARY_KEY_CHECK_SQL = f"""
+WITH n AS ({NORMALIZED_HEADERS_SQL}), {CLEAN_ROWS_CTES},
+src AS (SELECT 'accounts_main' AS source, uuid AS key_value FROM accounts_main
+        UNION ALL SELECT 'centers_main', cn_unique_key FROM centers_main
+        UNION ALL SELECT 'export:' || CAST(export_id AS VARCHAR), value FROM slots
+        WHERE (worksheet = 'accounts' AND column_name = 'uuid')
+           OR (worksheet = 'centers' AND column_name = 'cn_unique_key'))
+SELECT source, key_value, count(*) AS n_rows FROM src GROUP BY source, key_value
+HAVING count(*) > 1 OR key_value IS NULL"""

@@ -5,6 +5,7 @@ Tables are referenced by their names (``main_history``, ``<entity>_main``)."""
 from __future__ import annotations
 
 from ..entities import ENTITIES
+from ..functions.text import MISSING_TOKENS
 from ..spec import EntitySpec
 
 
@@ -114,3 +115,61 @@ DELETED_TAGS_SQL = "(" + ", ".join(_q(s.deleted_tag) for s in ENTITIES.values())
 def over_replay(select: str) -> str:
     """A query over the replayed log, named ``log``."""
     return f"WITH log AS ({replay_log_sql()})\n{select}"
+
+
+# ---- worksheet export fragments -------------------------------------------------------
+
+TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS) + ")"
+
+def columns_sql() -> str:
+    rows = ", ".join(f"('{s.name}', '{c}')" for s in ENTITIES.values() for c in s.columns)
+    return f"SELECT * FROM (VALUES {rows}) v(worksheet, column_name)"
+
+
+NORMALIZED_HEADERS_SQL = f"""
+SELECT h.export_id, h.col_no, h.header, e.worksheet,
+       regexp_replace(replace(replace(lower(regexp_replace(coalesce(h.header, ''), '^\\s+|\\s+$', '', 'g')),
+                                      chr(10), ' '), ' ', '_'), '[^\\p{{L}}\\p{{N}}_]', '', 'g') AS column_name
+FROM sheet_headers h LEFT JOIN sheet_exports e ON h.export_id = e.export_id"""
+
+def entity_columns_list_sql() -> str:
+    """worksheet -> its column list, as a VALUES table."""
+    rows = ", ".join(f"('{s.name}', [" + ", ".join(f"'{c}'" for c in s.columns) + "])" for s in ENTITIES.values())
+    return f"SELECT * FROM (VALUES {rows}) v(worksheet, columns)"
+
+
+CLEAN_ROWS_CTES = f"""
+firstpos AS (SELECT export_id, column_name, min(col_no) AS col_no FROM n GROUP BY export_id, column_name),
+ec AS ({entity_columns_list_sql()}),
+kept AS (SELECT r.export_id, r.row_no, r.cells FROM sheet_rows r
+         WHERE len(list_filter(r.cells, lambda c: c IS NOT NULL AND c NOT IN {TOKENS_SQL})) > 0),
+slots AS (SELECT k.export_id, k.row_no, e.worksheet, u.column_name, u.i,
+                 CASE WHEN f.col_no IS NOT NULL AND f.col_no <= len(k.cells)
+                       AND k.cells[f.col_no] NOT IN {TOKENS_SQL} THEN k.cells[f.col_no] END AS value
+          FROM kept k JOIN sheet_exports e ON e.export_id = k.export_id
+          JOIN ec ON ec.worksheet = e.worksheet
+          CROSS JOIN unnest(ec.columns) WITH ORDINALITY AS u(column_name, i)
+          LEFT JOIN firstpos f ON f.export_id = k.export_id AND f.column_name = u.column_name)"""
+
+
+def export_validation_sql() -> str:
+    """Each export accepted or rejected with its reason (DuckDB)."""
+    return f"""
+WITH n AS ({NORMALIZED_HEADERS_SQL}), cols AS ({columns_sql()}), {CLEAN_ROWS_CTES},
+hdr AS (SELECT export_id,
+               bool_or(NOT EXISTS (SELECT 1 FROM cols c WHERE c.worksheet = n.worksheet
+                                   AND c.column_name = n.column_name)) AS unknown,
+               count(*) > count(DISTINCT column_name) AS dup
+        FROM n GROUP BY export_id),
+keys AS (SELECT export_id, value AS k FROM slots
+         WHERE (worksheet = 'accounts' AND column_name = 'uuid')
+            OR (worksheet = 'centers' AND column_name = 'cn_unique_key')),
+kk AS (SELECT export_id, bool_or(k IS NULL) AS null_key,
+              count(k) > count(DISTINCT k) AS rep FROM keys GROUP BY export_id),
+r AS (SELECT e.export_id, e.worksheet, e.exported_at,
+             CASE WHEN h.unknown THEN 'unknown_column' WHEN h.dup THEN 'duplicate_column'
+                  WHEN kk.null_key THEN 'null_key' WHEN kk.rep THEN 'repeated_key' END AS reason
+      FROM sheet_exports e LEFT JOIN hdr h ON h.export_id = e.export_id
+      LEFT JOIN kk ON kk.export_id = e.export_id)
+SELECT export_id, worksheet, exported_at, reason IS NULL AS accepted, reason FROM r"""
+

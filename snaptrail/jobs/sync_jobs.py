@@ -174,3 +174,27 @@ def export_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                                F.col("record").alias("data"))
     seen = hist.select("entity", "uuid").unionByName(main.select("entity", "uuid"))
     return diff_states(base, cur, by=by, seen=seen).select("export_id", *LOG_COLUMNS)
+
+
+# ---- reference SQL (DuckDB, tables registered under their names) -------------------------
+
+def _first_load_sql() -> str:
+    from .sqltext import CLEAN_ROWS_CTES, NORMALIZED_HEADERS_SQL, entity_case, export_validation_sql
+    def ctx():
+        return entity_case(lambda s: "[" + ", ".join(f"rec['{c}']" for c in s.context) + "]")
+    return f"""
+WITH v AS ({export_validation_sql()}),
+first AS (SELECT export_id, exported_at FROM (
+            SELECT export_id, exported_at, row_number() OVER (PARTITION BY worksheet
+                   ORDER BY exported_at, export_id) AS k FROM v WHERE accepted) WHERE k = 1),
+n AS ({NORMALIZED_HEADERS_SQL}), {CLEAN_ROWS_CTES},
+recs AS (SELECT export_id, row_no, worksheet AS entity,
+                map(list(column_name ORDER BY i), list(value ORDER BY i)) AS rec
+         FROM slots GROUP BY export_id, row_no, worksheet)
+SELECT entity, rec['uuid'] AS uuid, {ctx()} AS context, {entity_case(lambda s: f"'{s.new_tag}'")} AS field_name,
+       CAST(NULL AS VARCHAR) AS old_value, {entity_case(lambda s: f"rec['{s.label}']")} AS new_value,
+       f.exported_at AS changed_at
+FROM recs JOIN first f ON f.export_id = recs.export_id"""
+
+
+FIRST_LOAD_BOOTSTRAP_SQL = _first_load_sql()

@@ -55,3 +55,8 @@ def test_clean_export_matches(spark, odd):
     want = [(eid, tuple(sorted(rec.items()))) for eid, (_, _, _, recs) in brute.clean_exports(odd).items()
             for rec in recs]
     assert bag(got) == bag(want)
+
+
+def test_restart_after_stops_equals_uninterrupted_run(spark, odd):
+    got = log_rows(sync_jobs.sync_restart_after_failure(spark, odd))
+    assert bag(got) == bag(brute.sync_all(odd))
