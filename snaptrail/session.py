@@ -11,7 +11,7 @@ def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's stored tables, under the cluster's shared
     checkpoint folder (``spark.checkpoint.dir``). Jobs never fall back to a
     machine-local temporary folder; the setting must be present."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
     return f"{base.rstrip('/')}/snaptrail/{purpose}-{uuid.uuid4().hex[:12]}"
