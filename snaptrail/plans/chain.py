@@ -59,9 +59,11 @@ def baseline_plan(main: DataFrame, loads: DataFrame, runs: DataFrame, mode: str
 
 def chain_log(history: DataFrame, main: DataFrame, runs: DataFrame, loads: DataFrame, *,
               baseline: str = "latest", new_scope: str = "history", fields: str = "old",
-              nan_is_null: bool = False, specs=None) -> DataFrame:
+              nan_is_null: bool = False, seen_keys: DataFrame | None = None, specs=None) -> DataFrame:
     """Log rows of every run: ``[entity, run_seq, changed_at, export_id, uuid,
-    context, field_name, old_value, new_value]`` with ``changed_at`` the run time."""
+    context, field_name, old_value, new_value]`` with ``changed_at`` the run time.
+    ``seen_keys [entity, uuid]`` (keys archived before the batch) replaces a
+    scan of every history row when given."""
     run_tag = small(runs.select("entity", "run_seq", F.col("run_ts").alias("changed_at"), "export_id"))
     plan = small(baseline_plan(main, loads, runs, baseline).join(run_tag, ["entity", "run_seq"]))
     stored = latest_snapshot(history).select("entity", F.lit(-1).alias("state"), "uuid", "data")
@@ -72,7 +74,8 @@ def chain_log(history: DataFrame, main: DataFrame, runs: DataFrame, loads: DataF
     seen = None
     if new_scope == "history":
         # A key is archived for run i if stored history or a state before i holds it.
-        seen = (history.select("entity", "uuid", F.lit(0).alias("_seq"))
+        archived = history if seen_keys is None else seen_keys
+        seen = (archived.select("entity", "uuid", F.lit(0).alias("_seq"))
                 .unionByName(chain_states(main, loads)
                              .select("entity", "uuid", (F.col("state") + 1).alias("_seq")))
                 .where(F.col("uuid").isNotNull())

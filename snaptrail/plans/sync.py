@@ -148,6 +148,20 @@ class SyncStore:
     def ledger(self) -> DataFrame:
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.path("runs"))
 
+    def seen_keys(self, exclude_batch: str | None = None) -> DataFrame:
+        """Every key ever archived, ``[entity, uuid]`` (may repeat across
+        batches). Built once from the history, then extended by each batch, so
+        the new-row check reads keys instead of every archived row."""
+        path = self.path("seen")
+        if not exists(self.spark, f"{path}/batch=base/_DONE"):
+            keys = self.history().where(F.col("uuid").isNotNull()).select("entity", "uuid").distinct()
+            write_table(keys.withColumn("batch", F.lit("base")), path, partition_by=("batch",), dynamic=True)
+            write_text(self.spark, f"{path}/batch=base/_DONE", "")
+        seen = self.spark.read.schema("entity string, uuid string, batch string").parquet(path)
+        if exclude_batch is not None:
+            seen = seen.where(F.col("batch") != exclude_batch)
+        return seen.select("entity", "uuid")
+
     def quarantine(self) -> DataFrame:
         """Exports that were rejected or skipped, with the reason."""
         if not exists(self.spark, self.path("quarantine")):
@@ -365,15 +379,19 @@ def _run_batch(store: SyncStore, manifest: dict, build, options: SyncOptions,
     hist = history.select("entity", "snapshot_at", "uuid", "data")
     specs = [store.specs[e] for e in entities]
 
+    seen = store.seen_keys(exclude_batch=b).where(F.col("entity").isin(entities))
     arch = archived_rows(main0, loads.select("entity", "run_seq", "uuid", "data"), runs)
     arch = arch.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
         "snapshot_at", "uuid", "data", "entity", "run")
     write_table(arch, store.path("history"), partition_by=("entity", "run"), mode="overwrite", dynamic=True)
+    new_keys = (store.history().where(F.col("run").isin(batch_runs) & F.col("uuid").isNotNull())
+                .select("entity", "uuid").distinct().withColumn("batch", F.lit(b)))
+    write_table(new_keys, store.path("seen"), partition_by=("batch",), dynamic=True)
     _stop("history", stop_after)
 
     log = chain_log(hist, main0, runs, loads.select("entity", "run_seq", "uuid", "data"),
                     baseline=options.baseline, new_scope=options.new_scope, fields=options.fields,
-                    specs=specs)
+                    seen_keys=seen, specs=specs)
     log = log.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
         (F.col("run_seq") + shift).cast("int").alias("run_seq"), F.col("export_id").cast("bigint"), "uuid", "context", "field_name",
         "old_value", "new_value", "changed_at", "entity", "run")
