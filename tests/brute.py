@@ -130,7 +130,7 @@ def validate(clean):
 
 
 def sync_all(data_dir, *, baseline="latest", new_scope="history", missing_as=None, skip_stale=False,
-             with_export=False):
+             with_export=False, newest_only=False):
     """Run every entity's accepted exports one by one against its stored tables."""
     clean = clean_exports(data_dir, missing_as)
     reasons = validate(clean)
@@ -141,6 +141,8 @@ def sync_all(data_dir, *, baseline="latest", new_scope="history", missing_as=Non
         history = [(r["snapshot_at"], 0, r["uuid"], dict(r["data"])) for r in hist if r["entity"] == entity]
         main = m[entity]
         runs = sorted((e[1], eid) for eid, e in clean.items() if e[0] == entity and reasons[eid] is None)
+        if newest_only:
+            runs = runs[-1:]
         if skip_stale:
             kept, last = [], None
             for ts, eid in sorted(runs, key=lambda x: x[1]):

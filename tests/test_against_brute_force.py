@@ -60,3 +60,8 @@ def test_clean_export_matches(spark, odd):
 def test_restart_after_stops_equals_uninterrupted_run(spark, odd):
     got = log_rows(sync_jobs.sync_restart_after_failure(spark, odd))
     assert bag(got) == bag(brute.sync_all(odd))
+
+
+def test_sync_cycle_loads_each_newest_export(spark, odd):
+    got = log_rows(sync_jobs.sync_cycle(spark, odd))
+    assert bag(got) == bag(brute.sync_all(odd, newest_only=True))
