@@ -393,8 +393,8 @@ def _run_batch(store: SyncStore, manifest: dict, build, options: SyncOptions,
                     baseline=options.baseline, new_scope=options.new_scope, fields=options.fields,
                     seen_keys=seen, specs=specs)
     log = log.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
-        (F.col("run_seq") + shift).cast("int").alias("run_seq"), F.col("export_id").cast("bigint"), "uuid", "context", "field_name",
-        "old_value", "new_value", "changed_at", "entity", "run")
+        (F.col("run_seq") + shift).cast("int").alias("run_seq"), F.col("export_id").cast("bigint"),
+        "uuid", "context", "field_name", "old_value", "new_value", "changed_at", "entity", "run")
     write_table(log, store.path("change_log"), partition_by=("entity", "run"), mode="overwrite", dynamic=True)
     _stop("log", stop_after)
 
