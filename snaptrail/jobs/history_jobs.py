@@ -346,19 +346,25 @@ FROM log d JOIN log n ON d.entity = n.entity AND d.changed_at = n.changed_at AND
 WHERE d.field_name IN {DELETED_TAGS_SQL} AND n.field_name IN {NEW_TAGS_SQL}
   AND d.uuid IS NOT NULL AND d.uuid <> 'nan' AND n.uuid IS NOT NULL AND n.uuid <> 'nan' AND d.uuid <> n.uuid""")
 
-NEW_ROWS_LATEST_SNAPSHOT_SQL = f"""
+def _new_rows_latest_snapshot_sql() -> str:
+    def per_entity(fn):
+        return entity_case(fn).replace("CASE entity", "CASE m.entity")
+    context = per_entity(lambda s: "[" + ", ".join(f"m.data['{c}']" for c in s.context) + "]")
+    tag = per_entity(lambda s: f"'{s.new_tag}'")
+    label = per_entity(lambda s: f"m.data['{s.label}']")
+    return f"""
 WITH mains AS ({mains_as_maps_sql()}),
 latest AS (SELECT entity, max(snapshot_at) AS s FROM main_history GROUP BY entity)
-SELECT m.entity, m.uuid, {entity_case(lambda s: "[" + ", ".join(f"m.data['{c}']" for c in s.context) + "]").replace("CASE entity", "CASE m.entity")} AS context,
-       {entity_case(lambda s: f"'{s.new_tag}'").replace("CASE entity", "CASE m.entity")} AS field_name,
-       CAST(NULL AS VARCHAR) AS old_value,
-       {entity_case(lambda s: f"m.data['{s.label}']").replace("CASE entity", "CASE m.entity")} AS new_value,
-       TIMESTAMP '{DEFAULT_RUN_TS}' AS changed_at
+SELECT m.entity, m.uuid, {context} AS context, {tag} AS field_name, CAST(NULL AS VARCHAR) AS old_value,
+       {label} AS new_value, TIMESTAMP '{DEFAULT_RUN_TS}' AS changed_at
 FROM mains m
 WHERE m.uuid IS NULL OR NOT EXISTS (
   SELECT 1 FROM main_history h JOIN latest l ON h.entity = l.entity AND h.snapshot_at = l.s
   WHERE h.entity = m.entity AND h.uuid = m.uuid)"""
 
+
+NEW_ROWS_LATEST_SNAPSHOT_SQL = _new_rows_latest_snapshot_sql()
+
 RETURNED_KEYS_SQL = f"""
 WITH mains AS ({mains_as_maps_sql()}),
 t AS (SELECT entity, snapshot_at, row_number() OVER (PARTITION BY entity ORDER BY snapshot_at) AS idx
