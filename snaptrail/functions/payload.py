@@ -40,10 +40,11 @@ def payload_keys(payload: Column | str) -> Column:
 
 
 def run_timestamp(ts) -> Column:
-    """One fixed ``timestamp_ntz`` literal for everything a run writes."""
+    """One fixed ``timestamp_ntz`` literal for everything a run writes. Built
+    from text, so neither the Python nor the session time zone shifts it."""
     if isinstance(ts, str):
         ts = _dt.datetime.fromisoformat(ts)
-    return F.lit(ts).cast("timestamp_ntz")
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def differs(old: Column, new: Column) -> Column:

@@ -74,7 +74,7 @@ def latest_snapshot(history: DataFrame) -> DataFrame:
         return history.limit(0)
     cond = None
     for r in latest:
-        c = (F.col("entity") == F.lit(r["entity"])) & (F.col("snapshot_at") == F.lit(r["snapshot_at"]))
+        c = (F.col("entity") == F.lit(r["entity"])) & (F.col("snapshot_at") == run_timestamp(r["snapshot_at"]))
         cond = c if cond is None else (cond | c)
     return history.where(cond)
 
