@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaptrail.session import work_root
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
                 dynamic: bool = False) -> None:
@@ -61,3 +63,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder under the cluster's shared one and read back.
+
+    Later uses read the files instead of computing ``df`` again. Spark knows their
+    size, and so broadcasts the table in a join only where it is small enough."""
+    path = work_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return read_back(df.sparkSession, path, df)
