@@ -13,6 +13,7 @@ from snaptrail.llm import (
     host_quality,
     language_id,
     main_text,
+    ngram_join,
     secret_scan,
     token_counts,
     token_files,
@@ -87,3 +88,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = main_text.learn_weights(main_text.labelled_pages(pages))
     return pages.select("page_id", "url", main_text.extract_text(F.col("html"), weights).alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word sequences are at least 75 % the same."""
+    return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
