@@ -8,12 +8,12 @@ is verified on the stretch around it with Myers' bit-parallel edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Characters of benchmark text that one pass over the documents looks for.
@@ -134,7 +134,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     return reduce(DataFrame.unionByName, map(search, blocks(benchmark, block_chars)), spark.createDataFrame([], kind))
 
 
-def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` holds a benchmark item; rows with a null id stay."""
-    found = find_benchmark_items(docs, benchmark, **settings).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
+                            block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no benchmark item, as ``find_benchmark_items`` finds them."""
+    for block in blocks(benchmark, block_chars):
+        docs = docs.where(~holds_any(docs.sparkSession, block, error_rate)(F.col("text")))
+    return docs
+
+
+def holds_any(spark: SparkSession, block: list[tuple[object, str]], error_rate: float) -> Callable[[Column], Column]:
+    sent = spark.sparkContext.broadcast(block)
+    made: list[Items] = []
+
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        if not made:
+            made.append(Items(sent.value, error_rate))
+        return pa.array([bool(made[0].found_in(plain(t.as_py()))) for t in texts], pa.bool_())
+
+    return holds

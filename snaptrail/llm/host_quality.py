@@ -20,6 +20,7 @@ MOST_SYMBOLS = 0.1
 MOST_REPEATED_LINES = 0.5
 # A host that breaks a weaker rule in more than this share of its documents loses those documents.
 HOST_LIMIT = 0.02
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def words(text: Column) -> Column:
@@ -93,4 +94,7 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
         .withColumn("kept", ~F.col("base_failed") & excused[0] & excused[1]).select(*own, *MEASURES)
 
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+def good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    judged = judge_documents(docs.select("text", F.col(host).alias("_host_name"), F.struct("*").alias("_row")), "_host_name")
+    return judged.where("kept").select("_row.*")

@@ -268,3 +268,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = groups.join(least, "component").select("set_id", F.col("least").alias("component_id"))
     members = classes.join(named, "set_id", "left").select("set_id", F.coalesce("component_id", "least").alias("component_id"))
     return found.join(members, "set_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the row of the smallest ``doc_id`` (null first) of each group of near
+    duplicates, and one of rows that are equal in all columns."""
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64(*docs.columns).alias("row")))
+    found = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    stay = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key"))
+    return keyed.join(stay, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

@@ -14,6 +14,7 @@ from snaptrail.llm import (
     language_id,
     main_text,
     ngram_join,
+    repeated_text,
     secret_scan,
     token_counts,
     token_files,
@@ -93,3 +94,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose five-word sequences are at least 75 % the same."""
     return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 400 bytes or more that the corpus holds more than once; a fingerprint stands for what is left."""
+    return repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents")) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
