@@ -32,11 +32,11 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject every export before anything is loaded; rejected
     exports are written to a quarantine table with their reason."""
-    from ..operators.sizing import small
+    from ..sources.store import stored
     from ..session import work_root
     from ..sources.store import write_table
     rows, headers, exports = exports_of(spark, data_dir)
-    checks = small(sheets.validate_exports(rows, headers, exports))
+    checks = stored(sheets.validate_exports(rows, headers, exports))
     write_table(checks.where(~F.col("accepted")), f"{work_root(spark, 'quarantine')}/rejected_exports")
     return checks
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from ..entities import ENTITIES
 from ..operators.changes import diff_states, flatten_context
 from ..operators.history import latest_snapshot, mains_as_states
-from ..operators.sizing import small
 from ..plans.sync import STEPS, SyncOptions, SyncStopped, SyncStore, sync_exports
 from ..session import work_root
 from ..sources.sheets import clean_exports, validate_exports
+from ..sources.store import stored
 from ..sources.tables import read_history, read_mains, read_table
-from ..spec import LOG_COLUMNS
+from ..spec import LOG_COLUMNS, EntitySpec
 
 
 def exports_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -45,6 +45,20 @@ def run_sync(spark: SparkSession, data_dir: str, *, entities=None, options: Sync
     return store
 
 
+def custom_specs(sheets: DataFrame) -> list[EntitySpec]:
+    """Entities described by configuration rows ``[worksheet, columns, primary_key, context, label, new_tag, deleted_tag]``."""
+    return [EntitySpec(name=r["worksheet"], columns=tuple(r["columns"]), context=tuple(r["context"]), label=r["label"],
+                       new_tag=r["new_tag"], deleted_tag=r["deleted_tag"], primary_key=r["primary_key"])
+            for r in sheets.orderBy("worksheet").collect()]
+
+
+def custom_worksheets_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync worksheets that only a configuration row describes, from their first export on."""
+    store = SyncStore(spark, work_root(spark, "custom-sync"), custom_specs(read_table(spark, data_dir, "custom_sheets"))).create_tables()
+    sync_exports(store, *(read_table(spark, data_dir, f"custom_{t}") for t in ("rows", "headers", "exports")))
+    return store_log(store)
+
+
 def _entity_sync(spark, data_dir, name) -> DataFrame:
     store = run_sync(spark, data_dir, entities=[name], purpose=f"{name}-sync")
     return flatten_context(store_log(store), ENTITIES[name])
@@ -160,7 +174,7 @@ def export_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stored tables, each judged alone; nothing is written."""
     rows, headers, exports = exports_of(spark, data_dir)
     checks = validate_exports(rows, headers, exports).where("accepted")
-    runs = small(checks.select("export_id", F.col("worksheet").alias("entity"),
+    runs = stored(checks.select("export_id", F.col("worksheet").alias("entity"),
                                F.col("exported_at").alias("changed_at")))
     hist = read_history(spark, data_dir)
     main = mains_as_states(read_mains(spark, data_dir))

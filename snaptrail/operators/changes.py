@@ -165,7 +165,8 @@ def nest_context(log: DataFrame, spec: EntitySpec) -> DataFrame:
         "field_name", "old_value", "new_value", "changed_at")
 
 
-def is_changed_cell(field_name="field_name") -> F.Column:
-    """True for a changed-cell row, false for a new or deleted row event."""
+def is_changed_cell(field_name="field_name", tags=ALL_TAGS) -> F.Column:
+    """True for a changed-cell row, false for a new or deleted row event, which is
+    named by one of ``tags``."""
     c = F.col(field_name) if isinstance(field_name, str) else field_name
-    return ~c.isin(list(ALL_TAGS))
+    return ~c.isin(list(tags))

@@ -18,7 +18,7 @@ from ..entities import ENTITIES
 from ..functions.payload import match_key, row_to_payload, run_timestamp
 from ..spec import LOG_COLUMNS, EntitySpec
 from .changes import diff_states, first_seen_keys
-from .sizing import small
+from ..sources.store import stored
 
 
 def main_as_state(main: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -69,13 +69,14 @@ def latest_snapshot(history: DataFrame) -> DataFrame:
 
     The latest times are one value per entity, fetched first and bound as
     literals, so the filter reaches the scan and prunes stored partitions."""
-    latest = latest_snapshot_time(history).collect()
-    if not latest:
-        return history.limit(0)
-    cond = None
-    for r in latest:
-        c = (F.col("entity") == F.lit(r["entity"])) & (F.col("snapshot_at") == run_timestamp(r["snapshot_at"]))
-        cond = c if cond is None else (cond | c)
+    return _snapshots_at(history, latest_snapshot_time(history).collect())
+
+
+def _snapshots_at(history: DataFrame, times) -> DataFrame:
+    """History rows of one snapshot per entity, given as rows of entity and time."""
+    cond = F.lit(False)
+    for r in times:
+        cond |= (F.col("entity") == F.lit(r["entity"])) & (F.col("snapshot_at") == run_timestamp(r["snapshot_at"]))
     return history.where(cond)
 
 
@@ -130,7 +131,7 @@ def replay_transitions(history: DataFrame, mains: DataFrame) -> tuple[DataFrame,
     """Baseline and current rows for every stored transition, keyed by
     ``(entity, changed_at)`` with ``changed_at`` the baseline's snapshot time:
     each snapshot is compared with the next one, the latest with main."""
-    times = small(snapshot_times(history))
+    times = stored(snapshot_times(history))
     baseline = history.select("entity", F.col("snapshot_at").alias("changed_at"), "uuid", "data")
     successor = times.where(F.col("prev_at").isNotNull()).select(
         "entity", "snapshot_at", F.col("prev_at").alias("changed_at"))
@@ -166,11 +167,11 @@ def state_as_of(history: DataFrame, mains: DataFrame, ts) -> DataFrame:
     than ``ts``, else main. ``[entity, as_of, uuid, data]``; ``as_of`` is null
     for rows taken from main."""
     t = run_timestamp(ts)
-    pick = small(history.select("entity", "snapshot_at").where(F.col("snapshot_at") > t)
-                 .groupBy("entity").agg(F.min("snapshot_at").alias("snapshot_at")))
-    from_hist = history.join(pick, ["entity", "snapshot_at"], "left_semi")
+    pick = (history.select("entity", "snapshot_at").where(F.col("snapshot_at") > t)
+            .groupBy("entity").agg(F.min("snapshot_at").alias("snapshot_at")).collect())
+    from_hist = _snapshots_at(history, pick)
     from_hist = from_hist.select("entity", F.col("snapshot_at").alias("as_of"), "uuid", "data")
-    from_main = mains.join(pick.select("entity"), "entity", "left_anti").select(
+    from_main = mains.where(~F.col("entity").isin([r["entity"] for r in pick])).select(
         "entity", F.lit(None).cast("timestamp_ntz").alias("as_of"), "uuid", "data")
     return from_hist.unionByName(from_main)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .history import snapshot_times
-from .sizing import small
+from ..sources.store import stored
 
 _NAN = "nan"
 
@@ -110,15 +110,15 @@ def _numbered_states(history: DataFrame, mains: DataFrame) -> tuple[DataFrame, D
     ``[entity, idx, state_at, valid_from, valid_to]`` (main has the highest
     number and a null ``state_at``)."""
     w = Window.partitionBy("entity").orderBy("snapshot_at")
-    t = small(snapshot_times(history).withColumn("idx", F.row_number().over(w)))
+    t = stored(snapshot_times(history).withColumn("idx", F.row_number().over(w)))
     states = t.select("entity", "idx", F.col("snapshot_at").alias("state_at"),
                       F.col("prev_at").alias("valid_from"), F.col("snapshot_at").alias("valid_to"))
     last = t.groupBy("entity").agg(F.max("idx").alias("_n"), F.max("snapshot_at").alias("_at"))
-    main_state = (mains.select("entity").distinct().join(last, "entity", "left")
+    main_state = (mains.select("entity").union(last.select("entity")).distinct().join(last, "entity", "left")
                   .select("entity", (F.coalesce("_n", F.lit(0)) + 1).alias("idx"),
                           F.lit(None).cast("timestamp_ntz").alias("state_at"),
                           F.col("_at").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to")))
-    main_state = small(main_state)
+    main_state = stored(main_state)
     states = states.unionByName(main_state)
     hist_rows = history.join(t.select("entity", "snapshot_at", "idx"), ["entity", "snapshot_at"]).select(
         "entity", "idx", "uuid", "data")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.changes import diff_states
 from ..operators.history import latest_snapshot
-from ..operators.sizing import small
+from ..sources.store import stored
 
 RUN_KEYS = ["entity", "run_seq", "changed_at", "export_id"]
 
@@ -35,7 +35,7 @@ def chain_states(main: DataFrame, loads: DataFrame) -> DataFrame:
 def archived_rows(main: DataFrame, loads: DataFrame, runs: DataFrame) -> DataFrame:
     """The snapshot each run writes: state ``i-1`` stamped with run ``i``'s
     time. ``[entity, run_seq, export_id, snapshot_at, uuid, data]``."""
-    r = small(runs.select("entity", (F.col("run_seq") - 1).alias("state"), "run_seq", "export_id",
+    r = stored(runs.select("entity", (F.col("run_seq") - 1).alias("state"), "run_seq", "export_id",
                           F.col("run_ts").alias("snapshot_at")))
     return chain_states(main, loads).join(r, ["entity", "state"]).select(
         "entity", "run_seq", "export_id", "snapshot_at", "uuid", "data")
@@ -64,10 +64,10 @@ def chain_log(history: DataFrame, main: DataFrame, runs: DataFrame, loads: DataF
     context, field_name, old_value, new_value]`` with ``changed_at`` the run time.
     ``seen_keys [entity, uuid]`` (keys archived before the batch) replaces a
     scan of every history row when given."""
-    run_tag = small(runs.select("entity", "run_seq", F.col("run_ts").alias("changed_at"), "export_id"))
-    plan = small(baseline_plan(main, loads, runs, baseline).join(run_tag, ["entity", "run_seq"]))
-    stored = latest_snapshot(history).select("entity", F.lit(-1).alias("state"), "uuid", "data")
-    states = chain_states(main, loads).unionByName(stored)
+    run_tag = stored(runs.select("entity", "run_seq", F.col("run_ts").alias("changed_at"), "export_id"))
+    plan = stored(baseline_plan(main, loads, runs, baseline).join(run_tag, ["entity", "run_seq"]))
+    archived_last = latest_snapshot(history).select("entity", F.lit(-1).alias("state"), "uuid", "data")
+    states = chain_states(main, loads).unionByName(archived_last)
     base = states.join(plan.withColumnRenamed("base_state", "state"), ["entity", "state"]).select(
         *RUN_KEYS, "uuid", "data")
     cur = loads.join(run_tag, ["entity", "run_seq"]).select(*RUN_KEYS, "uuid", "data")

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from ..entities import ENTITIES
 from ..operators.history import main_as_state
-from ..operators.sizing import small
+from ..sources.store import stored
 from ..sources.sheets import clean_exports, validate_exports
 from ..sources.store import exists, read_text, write_table, write_text
 from ..spec import EntitySpec
@@ -215,10 +215,11 @@ def sync_exports(store: SyncStore, rows: DataFrame, headers: DataFrame, exports:
     """Load every pending accepted export of the store's entities (finishing a
     stopped batch first). Returns the number of runs completed by this call."""
     spark = store.spark
-    done = _resume(store, _export_loads(rows, headers, exports, options), options, stop_after)
+    done = _resume(store, _export_loads(store, rows, headers, exports), stop_after)
     exports = exports.where(F.col("worksheet").isin(list(store.specs)))
     # One row per export, computed once (a cleaning pass over keyed worksheets).
-    checks = small(validate_exports(rows, headers, exports, missing_as=options.missing_as))
+    checks = stored(validate_exports(rows, headers, exports, missing_as=options.missing_as,
+                                     specs=store.specs.values()))
     accepted = checks.where("accepted").select("export_id", F.col("worksheet").alias("entity"),
                                                F.col("exported_at").alias("run_ts"))
     finished = store.ledger().select("export_id")
@@ -255,15 +256,15 @@ def sync_exports(store: SyncStore, rows: DataFrame, headers: DataFrame, exports:
     manifest = {"batch": batch, "options": options.__dict__, "runs": runs}
     write_text(spark, store.path("batches", batch, "MANIFEST.json"), json.dumps(manifest))
     _stop("manifest", stop_after)
-    _run_batch(store, manifest, _export_loads(rows, headers, exports, options), options, stop_after)
+    _run_batch(store, manifest, _export_loads(store, rows, headers, exports), stop_after)
     return done + len(runs)
 
 
-def _export_loads(rows, headers, exports, options):
-    def build(runs: DataFrame) -> DataFrame:
+def _export_loads(store, rows, headers, exports):
+    def build(runs: DataFrame, options: SyncOptions) -> DataFrame:
         ids = [r["export_id"] for r in runs.select("export_id").collect()]
         clean = clean_exports(rows, headers, exports.where(F.col("export_id").isin(ids)),
-                              missing_as=options.missing_as)
+                              missing_as=options.missing_as, specs=store.specs.values())
         return clean.join(runs.select("export_id", "entity", "run_seq"), "export_id").select(
             "entity", "run_seq", "export_id", "row_no", F.col("record")["uuid"].alias("uuid"),
             F.col("record").alias("data"))
@@ -274,27 +275,21 @@ def sync_frames(store: SyncStore, spec: EntitySpec, versions, options: SyncOptio
                 stop_after: str | None = None) -> int:
     """Load ready tables of one entity, one run each: ``versions`` is a list of
     ``(run_ts, DataFrame)`` with the entity's columns. The run's load number
-    (from 1) stands in for an export id."""
+    (from 1) stands in for an export id.
+
+    A run is known by its ``run_ts``: a call with the same versions finishes what a
+    stopped one began, and skips the runs that are recorded already."""
     import datetime as dt
-    done = _resume(store, None, options, stop_after)
-    if not versions:
-        return done
-    prior = store.ledger().where(F.col("entity") == spec.name).agg(F.max("run_seq")).first()[0] or 0
-    runs, frames = [], {}
-    for i, (ts, df) in enumerate(versions, start=1):
-        ts = dt.datetime.fromisoformat(ts) if isinstance(ts, str) else ts
-        runs.append({"entity": spec.name, "export_id": i, "run_ts": ts.isoformat(),
-                     "run_seq": prior + i, "run": run_key(ts, i)})
-        frames[prior + i] = df
-    batch = uuid.uuid4().hex[:16]
-    manifest = {"batch": batch, "options": options.__dict__, "runs": runs}
-    write_text(store.spark, store.path("batches", batch, "MANIFEST.json"), json.dumps(manifest))
-    _stop("manifest", stop_after)
+    versions = [(dt.datetime.fromisoformat(ts) if isinstance(ts, str) else ts, df) for ts, df in versions]
+    recorded = {r["run_ts"] for r in store.ledger().where(F.col("entity") == spec.name).select("run_ts").collect()}
+    frames = {ts.isoformat(): df for ts, df in versions}
 
-    def build(_runs: DataFrame) -> DataFrame:
+    def build(runs: DataFrame, _options: SyncOptions) -> DataFrame:
         out = None
-        for r in runs:
-            df = frames[r["run_seq"]]
+        for r in runs.collect():
+            df = frames.get(r["run_ts"].isoformat()) if r["entity"] == spec.name else None
+            if df is None:
+                raise RuntimeError(f"the stopped load of {r['entity']} at {r['run_ts']} needs its input again")
             part = df.select(F.lit(spec.name).alias("entity"), F.lit(r["run_seq"]).alias("run_seq"),
                              F.lit(r["export_id"]).cast("bigint").alias("export_id"),
                              F.monotonically_increasing_id().alias("row_no"),
@@ -304,14 +299,30 @@ def sync_frames(store: SyncStore, spec: EntitySpec, versions, options: SyncOptio
                              .alias("data"))
             out = part if out is None else out.unionByName(part)
         return out
-    _run_batch(store, manifest, build, options, stop_after)
+
+    done = _resume(store, build, stop_after)
+    if done:
+        recorded |= {r["run_ts"] for r in store.ledger().where(F.col("entity") == spec.name).select("run_ts").collect()}
+    if all(ts in recorded for ts, _ in versions):
+        return done
+    prior = store.ledger().where(F.col("entity") == spec.name).agg(F.max("run_seq")).first()[0] or 0
+    runs = []
+    for i, (ts, _) in enumerate(versions, start=1):
+        if ts not in recorded:
+            runs.append({"entity": spec.name, "export_id": i, "run_ts": ts.isoformat(),
+                         "run_seq": prior + len(runs) + 1, "run": run_key(ts, i)})
+    batch = uuid.uuid4().hex[:16]
+    manifest = {"batch": batch, "options": options.__dict__, "runs": runs}
+    write_text(store.spark, store.path("batches", batch, "MANIFEST.json"), json.dumps(manifest))
+    _stop("manifest", stop_after)
+    _run_batch(store, manifest, build, stop_after)
     return done + len(runs)
 
 
-def _resume(store, build, options, stop_after) -> int:
+def _resume(store, build, stop_after) -> int:
     """Finish batches that have a manifest but no completion marker. Their
     inputs are read from the staged copy when staging had completed;
-    otherwise ``build`` must be able to stage them again."""
+    otherwise ``build`` stages them again. The options are those it began with."""
     spark = store.spark
     if not exists(spark, store.path("batches")):
         return 0
@@ -324,9 +335,7 @@ def _resume(store, build, options, stop_after) -> int:
         if text is None:
             continue
         manifest = json.loads(text)
-        if build is None and not exists(spark, store.path("batches", b, "STAGED")):
-            raise RuntimeError(f"batch {b} stopped before its inputs were staged; rerun it with its inputs")
-        _run_batch(store, manifest, build, options, stop_after)
+        _run_batch(store, manifest, build, stop_after)
         n += len(manifest["runs"])
     return n
 
@@ -346,16 +355,16 @@ def _runs_frame(spark, manifest) -> DataFrame:
         "entity string, export_id bigint, run_ts timestamp_ntz, run_seq int, run string")
 
 
-def _run_batch(store: SyncStore, manifest: dict, build, options: SyncOptions,
-               stop_after: str | None) -> None:
+def _run_batch(store: SyncStore, manifest: dict, build, stop_after: str | None) -> None:
     spark = store.spark
+    options = SyncOptions(**manifest["options"])
     b = manifest["batch"]
     runs = _runs_frame(spark, manifest)
     entities = sorted({r["entity"] for r in manifest["runs"]})
     staged = store.path("batches", b, "loads")
     base = store.path("batches", b, "base_main")
     if not exists(spark, store.path("batches", b, "STAGED")):
-        loads = build(runs).select(F.col("run_seq").cast("int"), F.col("export_id").cast("bigint"),
+        loads = build(runs, options).select(F.col("run_seq").cast("int"), F.col("export_id").cast("bigint"),
                                    F.col("row_no").cast("bigint"), "uuid", "data", "entity")
         write_table(loads, staged, partition_by=("entity",))
         write_table(store.main_states(entities), base, partition_by=("entity",))

@@ -42,6 +42,7 @@ def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
 
         import pandas as _pd
         export_id = _re.compile(pattern)
+        _csv.field_size_limit(2**31 - 1)  # cells may be of any length
         for pdf in batches:
             out = []
             for file, text in zip(pdf["path"], pdf["value"]):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..entities import ENTITIES
 from ..functions.payload import by_entity
 from ..functions.text import MISSING_TOKENS, clean_cell, is_missing, normalize_header
-from ..operators.sizing import small
+from ..sources.store import stored
 from ..spec import EntitySpec
 
 
@@ -74,7 +74,7 @@ def clean_exports(rows: DataFrame, headers: DataFrame, exports: DataFrame, *,
     become null, blank rows are dropped, columns are matched by cleaned name
     and absent ones are null. ``missing_as`` then spells every null cell (the
     older loader wrote ``"nan"``)."""
-    pos = small(column_positions(headers, exports, specs))
+    pos = stored(column_positions(headers, exports, specs))
     kept = rows.where(~blank_row(F.col("cells")))
     j = kept.join(pos, "export_id", "inner")
     n = F.size("cells")
@@ -115,7 +115,7 @@ def validate_exports(rows: DataFrame, headers: DataFrame, exports: DataFrame, *,
     keyed = [s for s in specs if s.primary_key]
     clean = clean_exports(rows, headers, exports.where(F.col("worksheet").isin([s.name for s in keyed])),
                           missing_as=missing_as, specs=specs)
-    key = by_entity(F.col("worksheet"), keyed, lambda s: F.col("record")[s.primary_key])
+    key = by_entity(F.col("worksheet"), keyed, lambda s: F.col("record")[s.primary_key]) if keyed else F.lit(None).cast("string")
     per_key = clean.select("export_id", key.alias("_key")).groupBy("export_id", "_key").agg(
         F.count(F.lit(1)).alias("_n"))
     keys = per_key.groupBy("export_id").agg(
@@ -136,9 +136,9 @@ def missing_token_counts(rows: DataFrame, headers: DataFrame, exports: DataFrame
     Cells are filtered to tokens before they meet the (small) header table."""
     cells = rows.select("export_id", F.posexplode("cells").alias("_i", "token")) \
         .where(F.col("token").isin(list(MISSING_TOKENS)))
-    nh = small(normalized_headers(headers, exports, specs).where("known").select(
+    nh = stored(normalized_headers(headers, exports, specs).where("known").select(
         "export_id", (F.col("col_no") - 1).alias("_i"), "column_name"))
-    ws = small(exports.select("export_id", "worksheet"))
+    ws = stored(exports.select("export_id", "worksheet"))
     return (cells.join(nh, ["export_id", "_i"]).join(ws, "export_id")
             .groupBy("worksheet", "column_name", "token").agg(F.count(F.lit(1)).alias("n_cells")))
 

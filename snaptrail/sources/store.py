@@ -65,7 +65,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str = "metadata") -> DataFrame:
     """``df`` written to a fresh folder under the cluster's shared one and read back.
 
     Later uses read the files instead of computing ``df`` again. Spark knows their

@@ -1,19 +1,23 @@
 """Apply worksheet exports as they land.
 
-``sheet_rows`` is read with Structured Streaming. Each micro-batch hands the
-exports it completed to the stored sync (:mod:`snaptrail.plans.sync`) with
-stale exports skipped: an export whose time is not later than the last one
-loaded for its worksheet changes nothing and is quarantined. The sync's ledger
-and the stream checkpoint together make a restart resume without loading a
-finished export twice.
+``sheet_rows`` is read with Structured Streaming. An export's rows may arrive in
+several files, so micro-batches only land them in the store. Once everything that
+is available has landed, the stored sync (:mod:`snaptrail.plans.sync`) loads the
+landed exports in order of arrival. Stale exports are skipped: one whose time is
+not later than the last one loaded for its worksheet changes nothing and is
+quarantined. The sync's ledger and the stream checkpoint together make a restart
+resume without loading a finished export twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.sync import SyncOptions, SyncStore, sync_exports
+from ..sources.store import exists, write_table
 
 
 def apply_export_stream(store: SyncStore, rows_stream: DataFrame, headers: DataFrame, exports: DataFrame,
@@ -22,17 +26,16 @@ def apply_export_stream(store: SyncStore, rows_stream: DataFrame, headers: DataF
     finished streaming query."""
     options = SyncOptions(**{**options.__dict__, "skip_stale": True})
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ids = [r["export_id"] for r in batch.select("export_id").distinct().collect()]
-            if ids:
-                sync_exports(store, batch, headers, exports.where(F.col("export_id").isin(ids)), options)
-        finally:
-            batch.unpersist()
+    landed = store.path("landed", hashlib.sha256(checkpoint.encode()).hexdigest()[:16])
+
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        write_table(batch.withColumn("epoch", F.lit(epoch_id)), landed, partition_by=("epoch",), dynamic=True)
 
-    q = (rows_stream.writeStream.foreachBatch(apply)
+    q = (rows_stream.writeStream.foreachBatch(land)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    if exists(store.spark, landed):
+        rows = store.spark.read.schema(rows_stream.schema).parquet(landed)
+        sync_exports(store, rows, headers, exports.join(rows.select("export_id").distinct(), "export_id", "left_semi"), options)
     return q

@@ -104,13 +104,7 @@ def test_restart_after_each_write_gives_the_same_tables(spark, step):
     with pytest.raises(SyncStopped):
         sync_frames(store, FUNCTIONS, fr, stop_after=step)
     # A rerun first finishes the stopped batch; nothing is doubled.
-    if step == "manifest":
-        # Stopped before staging: the batch is rerun from its inputs.
-        store2 = store
-        with pytest.raises(RuntimeError):
-            sync_frames(store2, FUNCTIONS, [])
-        return
-    sync_frames(store, FUNCTIONS, [])
+    sync_frames(store, FUNCTIONS, fr)
     assert per_run(store) == per_run(ref)
     cols = ["snapshot_at", "uuid", "run"]
     assert sorted(map(tuple, store.history().select(*cols).collect())) == \
