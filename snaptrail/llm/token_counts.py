@@ -39,6 +39,8 @@ class Counts(dict):
         self.tokenizer.no_padding()
 
     def __missing__(self, word: str) -> int:
+        if word[-1] in ",.;!?" and word[:-1].isalpha():  # the model splits letters from other characters
+            return self[word[:-1]] + self[word[-1]]
         lower = word.lower() if word.isascii() and word.isalpha() else word  # as the model's own normalizer does
         n = self[lower] if lower != word else len(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self) < REMEMBERED:

@@ -39,7 +39,10 @@ class WordIds(dict):
         self.tokenizer.no_padding()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1] in ",.;!?" and word[:-1].isalpha():  # the model splits letters from other characters
+            return self[word[:-1]] + self[word[-1]]
+        lower = word.lower() if word.isascii() and word.isalpha() else word  # as its normalizer does
+        ids = self[lower] if lower != word else np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids
