@@ -8,8 +8,6 @@ by chance. Everything runs as DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +40,18 @@ def cheap_measures(docs: DataFrame) -> DataFrame:
         })
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, also where Spark moves the expression into a filter."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def repeated_words(words: Column) -> Column:
-    """How many words are within a window of three that the text holds twice or more.
+def repeated_words(measured: DataFrame) -> DataFrame:
+    """Adds ``n_repeat_words``: words within a window of three that the text holds twice or more.
 
     Windows are compared by 64-bit hash: sorted, equal ones stand side by side."""
-    def windows(w: Column) -> Column:
-        one = lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i"))
-        return F.when(F.size(w) >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - 3), one)))
-
-    def covered(found: Column) -> Column:
-        same = lambda x, k: F.coalesce(F.get(found, k)["h"] == x["h"], F.lit(False))
-        repeated = F.filter(found, lambda x, k: same(x, k - 1) | same(x, k + 1))
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
-
-    return F.coalesce(let(words, lambda w: let(windows(w), covered)), F.lit(0)).cast("long")
+    n = F.size("_words")
+    window = lambda i: F.struct(F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i"))
+    windows = F.when(n >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), window)))
+    same = lambda x, k: F.coalesce(F.get("_windows", k)["h"] == x["h"], F.lit(False))
+    repeated = F.filter("_windows", lambda x, k: same(x, k - 1) | same(x, k + 1))
+    covered = F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
+    return measured.withColumn("_windows", windows).withColumn(
+        "n_repeat_words", F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long"))
 
 
 def weak_failures() -> dict[str, Column]:
@@ -93,14 +84,17 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     row stays, in repeated ones too; columns of ``docs`` with these names are replaced."""
     rules = weak_failures()
     own = [c for c in docs.columns if c not in MEASURES]
-    judged = cheap_measures(docs.select(*own)).withColumn("n_repeat_words", repeated_words(F.col("_words"))) \
+    judged = repeated_words(cheap_measures(docs.select(*own))) \
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))) \
         .withColumns({f"_{rule}": failed for rule, failed in rules.items()}) \
         .select(*own, *MEASURES[:-1], *[f"_{rule}" for rule in rules])
     hosts = host_verdicts(docs, host)
-    excused = [~(F.col(f"_{rule}") & F.coalesce(f"{rule}_bad", F.lit(False))) for rule in rules]
+    failed = [F.col(f"_{rule}") & F.coalesce(f"{rule}_bad", F.lit(False)) for rule in rules]
+    # One comparison over both sides of the join: Spark would move a filter on base_failed alone below
+    # the measures, and compute the lists that these share once for every word.
+    kept = F.greatest(*[x.cast("int") for x in (F.col("base_failed"), *failed)]) == 0
     return judged.join(hosts, judged[host].eqNullSafe(hosts["_host"]), "left") \
-        .withColumn("kept", ~F.col("base_failed") & excused[0] & excused[1]).select(*own, *MEASURES)
+        .withColumn("kept", kept).select(*own, *MEASURES)
 
 
 def good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
