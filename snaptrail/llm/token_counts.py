@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, decoders
 
+from snaptrail.llm.words import WordTokenizer
+
 # Words whose counts a Python process remembers (about 100 bytes each).
 REMEMBERED = 500_000
 
@@ -34,15 +36,11 @@ class Counts(dict):
     def __init__(self, model: str, whole: list[str]):
         super().__init__(dict.fromkeys(whole, 1))
         self[""] = 0
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = WordTokenizer(model)
 
     def __missing__(self, word: str) -> int:
-        if word[-1] in ",.;!?" and word[:-1].isalpha():  # the model splits letters from other characters
-            return self[word[:-1]] + self[word[-1]]
-        lower = word.lower() if word.isascii() and word.isalpha() else word  # as the model's own normalizer does
-        n = self[lower] if lower != word else len(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        parts = self.tokenizer.parts(word)
+        n = sum(map(self.__getitem__, parts)) if parts else len(self.tokenizer.ids(word))
         if len(self) < REMEMBERED:
             self[word] = n
         return n
@@ -56,9 +54,8 @@ def counts(model: str, whole: tuple[str, ...]) -> Counts:
 def count_tokens(docs: DataFrame, model: str, limit: int = 2_048) -> DataFrame:
     """``[doc_id, n_bytes, n_tokens, over_limit]`` for every whole ``text`` of ``docs``.
 
-    ``model``: the JSON text of a tokenizer that drops white space and joins nothing
-    across it. Null and empty texts have no tokens. There is a row for each row, also
-    for null or repeated ids; other columns are ignored."""
+    ``model``: as ``WordTokenizer`` takes it. Null and empty texts have no tokens. There
+    is a row for each row, also for null or repeated ids; other columns are ignored."""
     sent = docs.sparkSession.sparkContext.broadcast((model, tuple(whole_tokens(Tokenizer.from_str(model)))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

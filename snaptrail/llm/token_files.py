@@ -18,9 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from snaptrail.llm.arrow_text import lists
+from snaptrail.llm.words import WordTokenizer
 
 # Words whose ids a Python process remembers (about 100 bytes each).
 REMEMBERED = 500_000
@@ -34,15 +34,11 @@ class WordIds(dict):
 
     def __init__(self, model: str):
         super().__init__({"": b""})
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = WordTokenizer(model)
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ",.;!?" and word[:-1].isalpha():  # the model splits letters from other characters
-            return self[word[:-1]] + self[word[-1]]
-        lower = word.lower() if word.isascii() and word.isalpha() else word  # as its normalizer does
-        ids = self[lower] if lower != word else np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        parts = self.tokenizer.parts(word)
+        ids = b"".join(map(self.__getitem__, parts)) if parts else np.array(self.tokenizer.ids(word), "<u4").tobytes()
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids
