@@ -34,11 +34,6 @@ def payload_get(payload: Column | str, name: Column | str) -> Column:
     return F.try_element_at(p, k)
 
 
-def payload_keys(payload: Column | str) -> Column:
-    p = F.col(payload) if isinstance(payload, str) else payload
-    return F.map_keys(p)
-
-
 def run_timestamp(ts) -> Column:
     """One fixed ``timestamp_ntz`` literal for everything a run writes. Built
     from text, so neither the Python nor the session time zone shifts it."""

@@ -57,11 +57,7 @@ def collapse_case_space(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, _OUTER_WS, ""))
 
 
-def python_strip_lower(value: str | None) -> str | None:
-    return None if value is None else value.strip().lower()
-
-
 __all__ = [
     "MISSING_TOKENS", "normalize_header", "normalize_header_py", "is_missing",
-    "clean_cell", "collapse_case_space", "python_strip_lower",
+    "clean_cell", "collapse_case_space",
 ]

@@ -6,11 +6,11 @@ of the grouping columns is one *transition*: the baseline rows of that group are
 compared with its current rows. One call therefore diffs any number of
 entities, runs or snapshot pairs in a single plan:
 
-* changed cells: inner equi-join on ``(group, uuid)``, explode the baseline
-  payload, keep the null-safe differences;
-* new rows: current rows whose uuid was never archived (anti-join against a
-  first-seen key table) or, optionally, is absent from the baseline;
-* deleted rows: baseline rows whose uuid has no current row (anti-join).
+* changed cells and deleted rows: one left join from baseline to current rows
+  on ``(group, uuid)``; pairs explode the baseline payload and keep the
+  null-safe differences, rows without a partner are deleted;
+* new rows: current rows whose uuid was never archived (left join to a
+  first-seen key table) or, optionally, is absent from the baseline.
 
 A null uuid never matches, so such rows are new in one run and deleted in the
 next. Repeated uuids are compared pair by pair and results are never
@@ -20,6 +20,8 @@ deduplicated: the log is a bag.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,36 @@ def first_seen_keys(history: DataFrame, nan_is_null: bool = False) -> DataFrame:
             .agg(F.min("snapshot_at").alias("first_seen")))
 
 
+def _keyed(state: DataFrame, nan_is_null: bool) -> DataFrame:
+    """``_k`` is the key that may match, ``_join`` the same but for rows without one, which
+    get a hash of their payload so that a join spreads them over all tasks."""
+    k = match_key(F.col("uuid"), nan_is_null)
+    return state.withColumn("_k", k).withColumn("_join", F.coalesce(k, F.xxhash64(F.map_values("data")).cast("string")))
+
+
+def _changed_and_deleted(pairs: DataFrame, by: list[str], fields: str, specs: list[EntitySpec]) -> DataFrame:
+    """Log rows of baseline rows joined with their current versions: a row for each
+    changed cell, or one if there is no current version.
+
+    ``explode`` and key lookups stay inside whole-stage code generation; a
+    lambda-based merge (``map_zip_with``) measured about five times slower."""
+    ent, old, new = F.col("entity"), F.col("data"), F.col("_new")
+    gone = F.col("_match").isNull()
+    rows = pairs.select(*by, F.when(gone, F.col("uuid")).otherwise(F.col("_uuid")).alias("uuid"), "data", "_new", gone.alias("_gone"),
+                        context_of(F.when(gone, old).otherwise(new), ent, specs).alias("context"))
+    gone, label = F.col("_gone"), label_of(old, ent, specs)
+    if fields == "old":
+        cells = rows.select("*", F.explode(F.when(gone, F.create_map(F.lit(""), label)).otherwise(old)).alias("_field", "old_value"))
+    else:
+        names = F.array_union(F.map_keys(old), F.map_keys(new))
+        cells = rows.select("*", F.explode(F.when(gone, F.array(F.lit(""))).otherwise(names)).alias("_field")) \
+            .withColumn("old_value", F.when(gone, label).otherwise(payload_get(old, F.col("_field"))))
+    cells = cells.withColumn("new_value", F.when(~gone, payload_get(new, F.col("_field"))))
+    return cells.where(gone | differs(F.col("old_value"), F.col("new_value"))).select(
+        *by, "uuid", "context", F.when(gone, deleted_tag_of(ent, specs)).otherwise(F.col("_field")).alias("field_name"),
+        "old_value", "new_value")
+
+
 def diff_states(
     baseline: DataFrame,
     current: DataFrame,
@@ -79,65 +111,38 @@ def diff_states(
     kinds = set(kinds)
     ent = F.col("entity")
 
-    b = baseline.select(*by, "uuid", "data").withColumn("_k", match_key(F.col("uuid"), nan_is_null))
-    n = current.select(*by, "uuid", "data").withColumn("_k", match_key(F.col("uuid"), nan_is_null))
+    b = _keyed(baseline.select(*by, "uuid", "data"), nan_is_null)
+    n = _keyed(current.select(*by, "uuid", "data"), nan_is_null)
     parts: list[DataFrame] = []
 
-    if "changed" in kinds:
-        pairs = (b.where(F.col("_k").isNotNull()).select(*by, "_k", F.col("data").alias("_old"))
-                 .join(n.where(F.col("_k").isNotNull()).select(*by, "_k", "uuid", F.col("data").alias("_new")),
-                       [*by, "_k"], "inner"))
-        # explode + key lookup stays inside whole-stage code generation; a
-        # lambda-based merge (map_zip_with) measured about five times slower.
-        if fields == "old":
-            cells = pairs.select(*by, "uuid", "_new", F.explode("_old").alias("field_name", "old_value"))
-            cells = cells.withColumn("new_value", payload_get(F.col("_new"), F.col("field_name")))
-        else:
-            cells = pairs.select(
-                *by, "uuid", "_old", "_new",
-                F.explode(F.array_union(F.map_keys("_old"), F.map_keys("_new"))).alias("field_name"))
-            cells = cells.select(
-                *by, "uuid", "_new", "field_name",
-                payload_get(F.col("_old"), F.col("field_name")).alias("old_value"),
-                payload_get(F.col("_new"), F.col("field_name")).alias("new_value"))
-        parts.append(
-            cells.where(differs(F.col("old_value"), F.col("new_value")))
-            .select(*by, "uuid", context_of(F.col("_new"), ent, specs).alias("context"),
-                    "field_name", "old_value", "new_value"))
+    if kinds & {"changed", "deleted"}:
+        found = n.where(F.col("_k").isNotNull()).select(*[F.col(c).alias(f"_{c}") for c in by], F.col("_k").alias("_match"),
+                                                        F.col("uuid").alias("_uuid"), F.col("data").alias("_new"))
+        same = reduce(and_, [F.col(c) == F.col(f"_{c}") for c in by], (F.col("_join") == F.col("_match")) & F.col("_k").isNotNull())
+        pairs = b.join(found, same, "left" if "deleted" in kinds else "inner")
+        if "changed" not in kinds:
+            pairs = pairs.where(F.col("_match").isNull())
+        parts.append(_changed_and_deleted(pairs, by, fields, specs))
 
     if "new" in kinds:
-        # A missing key never matches: such rows skip the join instead of all
-        # hashing to one reducer.
-        keyed_n = n.where(F.col("_k").isNotNull())
+        # Only what the log needs goes through the join, which stays above the
+        # union of the current tables because it is an outer one.
+        fresh = n.select(*by, "uuid", "_k", "_join", context_of(F.col("data"), ent, specs).alias("context"),
+                         label_of(F.col("data"), ent, specs).alias("new_value"))
         if seen is None:
-            fresh = keyed_n.join(b.where(F.col("_k").isNotNull()).select(*by, "_k"), [*by, "_k"], "left_anti")
+            keys = b.where(F.col("_k").isNotNull()).select(*[F.col(c).alias(f"_{c}") for c in by], F.col("_k").alias("_match")).distinct()
+            known = reduce(and_, [F.col(c) == F.col(f"_{c}") for c in by])
         else:
-            s = seen.select(F.col("entity").alias("_se"),
-                            match_key(F.col("uuid"), nan_is_null).alias("_sk"),
-                            *([F.col("first_seen").alias("_sf")] if "first_seen" in seen.columns else []))
-            s = s.where(F.col("_sk").isNotNull())
-            cond = (F.col("entity") == F.col("_se")) & (F.col("_k") == F.col("_sk"))
-            if "_sf" in s.columns:
-                cond = cond & (F.col("_sf") <= F.col(seen_until))
-            else:
-                s = s.distinct()
-            fresh = keyed_n.join(s, cond, "left_anti")
-        fresh = fresh.unionByName(n.where(F.col("_k").isNull()))
-        parts.append(fresh.select(
-            *by, "uuid", context_of(F.col("data"), ent, specs).alias("context"),
-            new_tag_of(ent, specs).alias("field_name"),
-            F.lit(None).cast("string").alias("old_value"),
-            label_of(F.col("data"), ent, specs).alias("new_value")))
-
-    if "deleted" in kinds:
-        gone = (b.where(F.col("_k").isNotNull())
-                .join(n.where(F.col("_k").isNotNull()).select(*by, "_k"), [*by, "_k"], "left_anti")
-                .unionByName(b.where(F.col("_k").isNull())))
-        parts.append(gone.select(
-            *by, "uuid", context_of(F.col("data"), ent, specs).alias("context"),
-            deleted_tag_of(ent, specs).alias("field_name"),
-            label_of(F.col("data"), ent, specs).alias("old_value"),
-            F.lit(None).cast("string").alias("new_value")))
+            first = [F.min("first_seen").alias("_first")] if "first_seen" in seen.columns else []
+            keys = seen.where(match_key(F.col("uuid"), nan_is_null).isNotNull()) \
+                .groupBy(F.col("entity").alias("_entity"), F.col("uuid").alias("_match")).agg(*first or [F.lit(True).alias("_seen")])
+            known = ent == F.col("_entity")
+            if first:
+                known &= F.col("_first") <= F.col(seen_until)
+        fresh = fresh.join(keys, known & (F.col("_join") == F.col("_match")) & F.col("_k").isNotNull(), "left") \
+            .where(F.col("_match").isNull())
+        parts.append(fresh.select(*by, "uuid", "context", new_tag_of(ent, specs).alias("field_name"),
+                                  F.lit(None).cast("string").alias("old_value"), "new_value"))
 
     out = parts[0]
     for p in parts[1:]:
@@ -157,14 +162,6 @@ def flatten_context(log: DataFrame, spec: EntitySpec) -> DataFrame:
         "field_name", "old_value", "new_value", "changed_at")
 
 
-def nest_context(log: DataFrame, spec: EntitySpec) -> DataFrame:
-    """The inverse of :func:`flatten_context`."""
-    return log.select(
-        F.lit(spec.name).alias("entity"), "uuid",
-        F.array(*[F.col(c) for c in spec.context]).alias("context"),
-        "field_name", "old_value", "new_value", "changed_at")
-
-
 def is_changed_cell(field_name="field_name", tags=ALL_TAGS) -> F.Column:
     """True for a changed-cell row, false for a new or deleted row event, which is
     named by one of ``tags``."""

@@ -142,22 +142,12 @@ def replay_transitions(history: DataFrame, mains: DataFrame) -> tuple[DataFrame,
     return baseline, cur_hist.unionByName(cur_main)
 
 
-def history_replay_log(history: DataFrame, mains: DataFrame, *, fields: str = "old",
-                       include_main: bool = True) -> DataFrame:
+def history_replay_log(history: DataFrame, mains: DataFrame, *, fields: str = "old") -> DataFrame:
     """The change log every past run would have written, rebuilt from the
     snapshots and current main. ``changed_at`` is the baseline's snapshot time;
     a key counts as archived from its first snapshot on; the legacy ``nan``
     uuid never matches."""
     baseline, current = replay_transitions(history, mains)
-    if not include_main:
-        current = current.join(
-            snapshot_times(history).where(F.col("next_at").isNotNull())
-            .select("entity", F.col("snapshot_at").alias("changed_at")),
-            ["entity", "changed_at"], "left_semi")
-        baseline = baseline.join(
-            snapshot_times(history).where(F.col("next_at").isNotNull())
-            .select("entity", F.col("snapshot_at").alias("changed_at")),
-            ["entity", "changed_at"], "left_semi")
     seen = first_seen_keys(history, nan_is_null=True)
     return diff_states(baseline, current, seen=seen, fields=fields, nan_is_null=True).select(*LOG_COLUMNS)
 

@@ -84,10 +84,3 @@ def chain_log(history: DataFrame, main: DataFrame, runs: DataFrame, loads: DataF
         raise ValueError(f"new_scope must be 'history' or 'baseline', not {new_scope!r}")
     return diff_states(base, cur, by=RUN_KEYS, seen=seen, seen_until="run_seq", fields=fields,
                        nan_is_null=nan_is_null, specs=specs)
-
-
-def number_runs(accepted: DataFrame) -> DataFrame:
-    """``[entity, run_seq, run_ts, export_id]`` from accepted loads
-    ``[entity, export_id, run_ts]``: runs in order of time, then export id."""
-    w = Window.partitionBy("entity").orderBy("run_ts", "export_id")
-    return accepted.select("entity", "export_id", "run_ts").withColumn("run_seq", F.row_number().over(w))

@@ -21,13 +21,6 @@ _EXPORT_ID = re.compile(r"(?:export_id=|_)(\d+)(?:/[^/]*|\.csv)$")
 CSV_ROWS_SCHEMA = "export_id bigint, row_index bigint, header array<string>, cells array<string>"
 
 
-def export_id_of(path: str) -> int:
-    m = _EXPORT_ID.search(path)
-    if not m:
-        raise ValueError(f"cannot tell the export id of {path}")
-    return int(m.group(1))
-
-
 def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
     """Rows of every CSV export under ``path`` (a folder or glob):
     ``[export_id, row_index, header, cells]``, ``row_index`` from 1 after the
