@@ -95,18 +95,22 @@ LEGAL_SUFFIXES = (
 
 
 def name_key(name: F.Column) -> F.Column:
-    """Comparison key of a company name: punctuation to space, legal-form
-    words dropped and white space collapsed. Callers compare keys case- and
-    accent-insensitively through the ``UNICODE_CI_AI`` collation."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", " ")), " ")
-    kept = F.filter(words, lambda w: (w != "") & ~w.isin(list(LEGAL_SUFFIXES)))
-    return F.array_join(kept, " ")
+    """Comparison key of a company name: punctuation to space, legal-form words
+    dropped, white space collapsed and doubled letters written once ("Widgetts" is
+    "Widgets"). A name of legal-form words alone keeps them; one without any letter
+    or digit has no key. Other single letters count, because they tell real companies
+    apart. Callers compare keys case- and accent-insensitively through the
+    ``UNICODE_CI_AI`` collation."""
+    words = F.filter(F.split(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", " "), " "), lambda w: w != "")
+    kept = F.filter(words, lambda w: ~w.isin(list(LEGAL_SUFFIXES)))
+    key = F.array_join(F.when(F.size(kept) > 0, kept).otherwise(words), " ")
+    return F.nullif(F.regexp_replace(key, r"(\p{L})\1+", "$1"), F.lit(""))
 
 
 def near_duplicate_names(df: DataFrame, name_col: str) -> DataFrame:
     """Groups of distinct names sharing a comparison key, for groups with two
     or more spellings: ``[group_key, name, n_rows, n_uuids, in_main]``."""
-    named = df.where(F.col(name_col).isNotNull()).withColumn("_k", name_key(F.col(name_col)))
+    named = df.withColumn("_k", name_key(F.col(name_col))).where(F.col("_k").isNotNull())
     named = named.withColumn("_ck", F.expr("collate(_k, 'UNICODE_CI_AI')"))
     per_name = named.groupBy("_ck", F.col(name_col).alias("name")).agg(
         F.min("_k").alias("_k"),
