@@ -12,10 +12,10 @@ SLICE_BYTES = 4 << 20
 
 
 def raw_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and its ``len + 1`` offsets; null counts as empty."""
-    column = column.cast(pa.large_string())
+    """The bytes of a string (as UTF-8) or binary column and its ``len + 1`` offsets; null counts as empty."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()

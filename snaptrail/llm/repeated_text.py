@@ -10,11 +10,15 @@
    as long as their beginnings and the suffixes behind these were together one
    round earlier. Each round merges rows that are sorted already. What is still
    together at ``LENGTH`` bytes is a repeated interval.
+3. Where very many different runs share an anchor, such as a licence in texts of all kinds,
+   their windows are dealt out anew by longer anchors. Anchors as long as the window
+   leave nothing to compare, so no task ever has to hold such a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,12 @@ from snaptrail.llm.ngram_join import factors, mixed
 from snaptrail.sources.store import stored
 
 LENGTH = 400
-GRAM = 200
+# Bytes of the anchors: at first, and for windows whose shorter anchor is crowded.
+GRAMS = (200, 350, LENGTH)
+# Different runs around one anchor that a task passes on for comparison from one batch.
+CROWD = 16
+# Different runs around one anchor whose bytes one task compares.
+MOST_RUNS = 10_000
 # Depths of the suffix orders, in bytes.
 DEPTHS = (8, 16, 32, 64, 128, 256, LENGTH)
 # Suffixes that are sorted as one shard.
@@ -38,16 +47,16 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same anchor: row, first and last start in it, hash of the
-    anchor, hash of all bytes of the run. ``data`` must be shorter than 2**24 bytes, or one text."""
-    n, span = len(data), LENGTH - GRAM + 1
+def window_runs(data: np.ndarray, offsets: np.ndarray, gram: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with the same anchor of ``gram`` bytes: row, first and last start in it, hash
+    of the anchor, hash of all bytes of the run. ``data`` must be shorter than 2**24 bytes, or one text."""
+    n, span = len(data), LENGTH - gram + 1
     if n < LENGTH:
         return tuple(np.zeros(0, k) for k in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     ones = np.ones(1, np.uint64)
     prefix = np.append(np.uint64(0), np.cumsum(factors(256)[data] * np.append(ones, np.cumprod(np.full(n - 1, STEP)))))
     back = np.append(ones, np.cumprod(np.full(n - 1, BACK)))
-    grams = mixed((prefix[GRAM:] - prefix[:-GRAM]) * back[:n - GRAM + 1])
+    grams = mixed((prefix[gram:] - prefix[:-gram]) * back[:n - gram + 1])
     # The least hash over each span of anchors: minima from the left and from the right of fixed blocks.
     # Of equal hashes the first counts, by the places in the lower bits.
     bits = np.uint64(max(24, n.bit_length()))
@@ -59,7 +68,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
     starts = np.flatnonzero(np.arange(len(anchor)) + LENGTH <= offsets[row + 1])
     if not len(starts):
-        return window_runs(data[:0], offsets)
+        return window_runs(data[:0], offsets, gram)
     new = np.append(True, (np.diff(anchor[starts]) != 0) | (np.diff(row[starts]) != 0))
     first, last = starts[new], starts[np.append(new[1:], True)]
     whole = mixed((prefix[last + LENGTH] - prefix[first]) * back[first] + mixed((anchor[first] - first << 32 | last - first).astype(np.uint64)))
@@ -67,37 +76,49 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     return row, first - offsets[row], last - offsets[row], grams[anchor[first]], whole
 
 
-def find_runs(docs: DataFrame, calls: int) -> DataFrame:
-    """``[ref, start, last, anchor, state]`` for the runs of ``[ref, text]`` whose anchor is repeated.
+def find_runs(texts: DataFrame, calls: int, gram: int) -> DataFrame:
+    """``[ref, start, last, anchor, state]`` for the runs of ``[ref, base, text]`` whose anchor is
+    repeated; ``base`` is where ``text`` starts in its document.
 
     State 0: the whole run is repeated. 1: it must be compared. 2: it is repeated, and
     others must be compared with it. Runs that a task reads several times are settled there,
-    and one of them is sent on, so that frequent passages don't pile up."""
+    and one of them is sent on. Where a task reads many different runs around one anchor, they
+    are marked for comparison there, and a row with n = 0 tells the others. So frequent
+    passages don't pile up."""
     names = ["call", "ref", "start", "last", "anchor", "run", "n"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             parts = []
             for part in slices(b, "text", SLICE):
-                row, *rest = window_runs(*raw_text(part.column("text")))
-                parts.append((part.column("ref").to_numpy()[row], *rest))
-            if not parts:
+                row, start, last, *hashes = window_runs(*raw_text(part.column("text")), gram)
+                base = part.column("base").to_numpy()[row]
+                parts.append((part.column("ref").to_numpy()[row], base + start, base + last, *hashes))
+            if not parts or not sum(len(p[0]) for p in parts):
                 continue
             ref, start, last, anchor, run = map(np.concatenate, zip(*parts, strict=True))
             order = np.lexsort((run, anchor))
             ref, start, last, anchor, run = (x[order] for x in (ref, start, last, anchor, run))
-            new = np.append(True, (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1]))[:len(ref)]
-            n = np.diff(np.append(np.flatnonzero(new), len(ref)))
-            several = np.repeat(n, n) > 1
+            new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+            new = new_anchor | np.append(True, run[1:] != run[:-1])
+            begins, firsts = np.flatnonzero(new), np.flatnonzero(new_anchor)
+            n = np.repeat(np.diff(np.append(begins, len(ref))), np.diff(np.append(begins, len(ref))))
+            crowded = np.repeat(np.add.reduceat(new.astype(np.int64), firsts) > CROWD, np.diff(np.append(firsts, len(ref))))
             call = (anchor % np.uint64(calls)).astype(np.int64)
-            settled = (-1 - (ref.view(np.uint64) % np.uint64(calls)).astype(np.int64))[several]
-            columns = [np.append(a[several], c[new]) for a, c in ((x, x) for x in (ref, start, last, anchor.view(np.int64), run.view(np.int64)))]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.append(settled, call[new]), *columns, np.append(np.zeros(several.sum(), np.int64), n))], names)
+            settled = -1 - (ref.view(np.uint64) % np.uint64(calls)).astype(np.int64)
+            # Settled rows carry their state as n, and their call is negative.
+            rows = [(n > 1, settled, np.zeros_like(n)), (new & crowded, settled, np.where(n > 1, 2, 1)),
+                    (new & ~crowded, call, n), (new_anchor & crowded, call, np.zeros_like(n))]
+            told = np.concatenate([np.full(which.sum(), k == 3) for k, (which, _, _) in enumerate(rows)])
+            columns = [np.concatenate([x[which] for which, _, _ in rows]) for x in (ref, start, last, anchor.view(np.int64), run.view(np.int64))]
+            columns[-1][told] = 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (np.concatenate([c[which] for which, c, _ in rows]), *columns, np.concatenate([m[which] for which, _, m in rows]))], names)
 
     def compare(table: pa.Table) -> pa.Table:
         call, ref, start, last, anchor, run, n = (table.column(c).to_numpy() for c in names)
         if call[0] < 0:
-            return pa.table({"ref": ref, "start": start, "last": last, "anchor": anchor, "state": np.zeros(len(ref), np.int32)})
+            return pa.table({"ref": ref, "start": start, "last": last, "anchor": anchor, "state": n.astype(np.int32)})
         order = np.lexsort((run, anchor))
         ref, start, last, anchor, run, n = (x[order] for x in (ref, start, last, anchor, run, n))
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
@@ -106,11 +127,11 @@ def find_runs(docs: DataFrame, calls: int) -> DataFrame:
         total = np.repeat(np.add.reduceat(n, begins), np.diff(np.append(begins, len(n))))
         begins = np.flatnonzero(new_anchor)
         kinds = np.repeat(np.add.reduceat(new.astype(np.int64), begins), np.diff(np.append(begins, len(n))))
-        whole, other = total > 1, new & (kinds > 1)
+        whole, other = total > 1, new & (kinds > 1) & (n > 0)
         state = np.append(np.zeros(whole.sum(), np.int32), np.where(whole, 2, 1)[other].astype(np.int32))
         return pa.table({c: np.append(x[whole], x[other]) for c, x in (("ref", ref), ("start", start), ("last", last), ("anchor", anchor))} | {"state": state})
 
-    return docs.mapInArrow(read, ", ".join(f"{c} bigint" for c in names)) \
+    return texts.mapInArrow(read, ", ".join(f"{c} bigint" for c in names)) \
         .groupBy("call").applyInArrow(compare, "ref bigint, start bigint, last bigint, anchor bigint, state int")
 
 
@@ -157,13 +178,15 @@ def repeated_windows(data: np.ndarray, counted: np.ndarray) -> np.ndarray:
     return np.bincount(rank[counted], minlength=len(rank) + LENGTH)[rank] > 1
 
 
-def compared_runs(docs: DataFrame, runs: DataFrame, calls: int) -> DataFrame:
-    """``[ref, start, last]``: repeated windows of the runs in state 1."""
-    wanted = runs.where("state > 0").groupBy("ref").agg(F.collect_list(F.struct("start", "last", "anchor", "state")).alias("runs"))
-    pieces = docs.join(wanted, "ref").select("ref", F.col("text").cast("binary").alias("data"), F.explode("runs").alias("r")) \
-        .select("ref", "r.start", "r.state", F.pmod("r.anchor", F.lit(calls)).alias("call"),
-                F.expr("substring(data, int(r.start) + 1, int(r.last - r.start) + %d)" % LENGTH).alias("piece"))
+def run_pieces(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``[ref, start, state, anchor, piece]``: the bytes of each run, from its first window to the end of its last."""
+    wanted = runs.groupBy("ref").agg(F.collect_list(F.struct("start", "last", "anchor", "state")).alias("runs"))
+    return docs.join(wanted, "ref").select("ref", F.col("text").cast("binary").alias("data"), F.explode("runs").alias("r")) \
+        .select("ref", "r.start", "r.state", "r.anchor", F.expr("substring(data, int(r.start) + 1, int(r.last - r.start) + %d)" % LENGTH).alias("piece"))
+
 
+def compared_runs(pieces: DataFrame, calls: int) -> DataFrame:
+    """``[ref, start, last]``: repeated windows of the runs in state 1."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         pieces = [v.as_py() for v in table.column("piece")]
@@ -179,7 +202,24 @@ def compared_runs(docs: DataFrame, runs: DataFrame, calls: int) -> DataFrame:
                 out += [(ref, start + int(x), start + int(y) - 1) for x, y in edges]
         return pa.table(dict(zip(("ref", "start", "last"), (pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else ((), (), ()))), strict=True)))
 
-    return pieces.groupBy("call").applyInArrow(compare, "ref bigint, start bigint, last bigint")
+    return pieces.select("ref", "start", "state", "piece", F.pmod("anchor", F.lit(calls)).alias("call")) \
+        .groupBy("call").applyInArrow(compare, "ref bigint, start bigint, last bigint")
+
+
+def repeated_spans(docs: DataFrame, calls: int) -> DataFrame:
+    """``[ref, start, last]``: first and last start of repeated windows in the texts of ``[ref, text]``."""
+    texts, found = docs.select("ref", F.lit(0).cast("long").alias("base"), "text"), []
+    for gram in GRAMS:
+        runs = stored(find_runs(texts, calls, gram), "repeated-runs")
+        found.append(runs.where("state = 0").select("ref", "start", "last"))
+        unsure = runs.where("state > 0")
+        crowded = stored(unsure.groupBy("anchor").count().where(F.col("count") > MOST_RUNS).select("anchor"), "crowded-anchors")
+        if crowded.isEmpty():
+            found.append(compared_runs(run_pieces(docs, unsure), 8 * calls))
+            break
+        found.append(compared_runs(run_pieces(docs, unsure.join(crowded, "anchor", "left_anti")), 8 * calls))
+        texts = run_pieces(docs, unsure.join(crowded, "anchor", "left_semi")).select("ref", F.col("start").alias("base"), F.col("piece").alias("text"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:
@@ -213,8 +253,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("ref"))
     calls = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CALL_BYTES * 8 + 8)
     long = docs.where(F.octet_length("text") >= LENGTH).select("ref", "text")
-    runs = stored(find_runs(long, calls), "repeated-runs")
-    spans = runs.where("state = 0").select("ref", "start", "last").unionByName(compared_runs(long, runs, 8 * calls)) \
+    spans = repeated_spans(long, calls) \
         .groupBy("ref").agg(F.collect_set(F.struct("start", "last")).alias("spans"))
     return docs.join(spans, "ref", "left").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), kept_bytes(F.col("text"), F.col("spans")).alias("x")) \
         .select("doc_id", "n_bytes", "x.n_removed", "x.n_spans", "x.kept")

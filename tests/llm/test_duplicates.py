@@ -1,9 +1,11 @@
 """Near duplicates and repeated passages against brute force."""
 
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from snaptrail.llm import ngram_join, repeated_text
 
@@ -48,6 +50,24 @@ def test_one_of_each_group_stays(docs):
     assert {c for _, n, c in groups(rows) if n} == {r["doc_id"] for r in left if ngrams(r["text"])}
 
 
+@pytest.fixture(scope="module")
+def shared_passages(spark):
+    """Passages of 250 to 700 bytes, each in many different surroundings, and some of these twice."""
+    rng = random.Random(3)
+    noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    passages = [noise(n) for n in (250, 370, 395, 420, 700)]
+    texts = [noise(rng.randint(0, 300)) + p + noise(rng.randint(0, 300)) for p in passages for _ in range(12)]
+    texts += [t[rng.randint(0, 40):] + "x" for t in texts[::7]]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+
+
+@pytest.mark.parametrize("crowd,most_runs", [(16, 10_000), (2, 10_000), (2, 3), (100, 1)])
+def test_passages_in_many_surroundings_equal_brute_force(shared_passages, monkeypatch, crowd, most_runs):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
+    monkeypatch.setattr(repeated_text, "MOST_RUNS", most_runs)
+    test_repeated_text_equals_brute_force(shared_passages)
+
+
 def test_repeated_text_equals_brute_force(docs):
     rows, size = docs.collect(), repeated_text.LENGTH
     texts = [(r["text"] or "").encode() for r in rows]
