@@ -1,9 +1,9 @@
 """Main text of web pages: the stretch with the highest total score.
 
 A page is read as a row of words and tags. Words score positive, tags negative,
-and one linear scan finds the stretch with the greatest sum. What a tag costs, and
-whether words within it count for or against, is learned from pages whose authors
-marked the article.
+and one linear scan finds the stretch with the greatest sum. What a tag costs is
+learned from pages whose authors marked the article. Links, lists, tables and boxes
+within an article's text cost nothing, so they never part it.
 """
 
 from __future__ import annotations
@@ -39,50 +39,68 @@ ASIDE_NAMES = frozenset(
 
 
 class Weights(NamedTuple):
-    """Cost of each kind of tag, in words; ``other`` is that of tags never seen."""
+    """Cost of each kind of tag, in words, by name and by whether it stands in an aside part;
+    ``other`` is that of tags never seen."""
 
-    tags: dict[str, float]
+    tags: dict[tuple[str, bool], float]
     other: float = 0.5
 
 
 class Piece(NamedTuple):
-    """A tag (``tag`` set) or a run of text; ``aside``: within a part that isn't article text."""
+    """A tag (``tag`` set) or a run of text; ``aside``: within a part that isn't article text;
+    ``flow``: within a marked article, or after a paragraph or title of the same element."""
 
     tag: str
     text: str
     aside: bool
+    flow: bool
+
+
+class Element(NamedTuple):
+    """An open element; ``holds`` is filled once a paragraph or title stands directly in it."""
+
+    name: str
+    aside: bool
+    flow: bool
+    holds: list[str]
 
 
 def pieces(page: str) -> Iterator[Piece]:
     """The page's tags and texts in order, without comments, scripts, styles and the like."""
-    stack: list[tuple[str, bool]] = []
+    stack = [Element("", False, False, [])]
     articles = 0
     for m in TOKEN.finditer(page):
         name = (m[3] or m[6] or "").lower()
+        top = stack[-1]
         if not name:
             if m[0][0] != "<" or m[0] == "<":
-                yield Piece("", m[0], bool(stack) and stack[-1][1])
+                yield Piece("", m[0], top.aside, top.flow or bool(top.holds))
             continue
         if m[2] or m[5]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == name:
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k].name == name:
+                    top = stack[k]
                     del stack[k:]
                     articles -= name == "article"
                     break
-            yield Piece("/" + name, "", bool(stack) and stack[-1][1])
+            yield Piece("/" + name, "", top.aside, top.flow)
             continue
-        within = bool(stack) and stack[-1][1]
-        own = name in ASIDE or name == "header" and not articles or name not in ("html", "body", "article", "main") and any(
+        aside = top.aside or name in ASIDE or name == "header" and not articles or name not in ("html", "body", "article", "main") and any(
             w in ASIDE_NAMES for v in NAMES.finditer(m[4] or m[7] or "") for w in re.split(r"[^a-z]+", v[v.lastindex].lower()))
+        flow = top.flow or bool(top.holds) or name in ("article", "main") and not aside
+        # A title directly in the body may be the site's, with menus after it.
+        if not aside and (name == "p" or name == "h1" and top.name != "body"):
+            top.holds.append(name)
         if name not in VOID:
-            stack.append((name, within or own))
+            stack.append(Element(name, aside, flow, []))
             articles += name == "article"
-        yield Piece(name, "", within or own)
+        yield Piece(name, "", aside, flow)
 
 
 def learn_weights(pages: list[str], scale: float = 2.0) -> Weights:
     """Tag costs from pages with a marked article: the more often a kind of tag stands
-    outside the articles rather than inside, the more it costs. Unmarked pages are ignored."""
+    outside the articles rather than inside, the more it costs. Tags of menus and other aside
+    parts are counted apart, so that they don't make lists dear. Unmarked pages are ignored."""
     inside, outside = Counter(), Counter()
     for page in pages:
         if not (mark := ARTICLE.search(page)):
@@ -92,23 +110,28 @@ def learn_weights(pages: list[str], scale: float = 2.0) -> Weights:
             if p.tag in (name, "/" + name):
                 depth += 1 if p.tag == name else -1
             elif p.tag:
-                (inside if depth > 0 else outside)[p.tag] += 1
+                (inside if depth > 0 else outside)[p.tag, p.aside] += 1
     return Weights({t: scale * math.log2(1 + (outside[t] / (inside[t] + 0.5))) for t in {*inside, *outside}})
 
 
 def main_text(page: str, weights: Weights) -> str:
     """Blocks of the best stretch joined by line ends; the first one wins a tie."""
     parts = list(pieces(page))
+    # What stands outside a marked article is as far from it as a menu.
+    marked = bool(ARTICLE.search(page))
     best = total = 0.0
     start, span = 0, (0, 0)
     for k, p in enumerate(parts):
-        total += -weights.tags.get(p.tag, weights.other) if p.tag else len(p.text.split()) * (-1 if p.aside else 1)
+        if not p.tag and not p.aside:
+            total += len(p.text.split())
+        elif not p.flow and p.tag.removeprefix("/") not in INLINE:
+            total -= weights.tags.get((p.tag, p.aside or marked), weights.other) if p.tag else len(p.text.split())
         if total > best:
             best, span = total, (start, k + 1)
         if total <= 0:
             total, start = 0.0, k + 1
     blocks, block = [], []
-    for p in [*parts[slice(*span)], Piece("p", "", False)]:
+    for p in [*parts[slice(*span)], Piece("p", "", False, False)]:
         if not p.tag:
             if not p.aside:
                 block.append(p.text)
