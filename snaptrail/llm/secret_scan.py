@@ -35,8 +35,18 @@ SENSITIVE = {
     "password": 0.6, "passwd": 0.6, "passphrase": 0.6, "pwd": 0.6, "secret": 0.6, "secrets": 0.6, "token": 0.5,
     "apikey": 0.6, "credential": 0.5, "credentials": 0.5, "privatekey": 0.6, "accesskey": 0.5, "auth": 0.4, "key": 0.3,
 }
+# Keys that are made to be shown.
+PUBLIC_KEY = re.compile(r"publi(?:c|shable)[^a-z0-9]*key")
+# Places in a value that words seldom have: a change of case or between letters and digits
+# (other than after three small letters, as in customerName), four consonants in a row, or
+# a rare letter next to a consonant.
+CONSONANT = "[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]"
+UNLIKE_WORDS = re.compile(
+    rf"(?<=[a-z])(?<![a-z]{{3}})(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<={CONSONANT}{{4}})"
+    rf"|(?<={CONSONANT})(?=[jqxzJQXZ])|(?<=[jqvzJQVZ])(?={CONSONANT})")
 # Parts of values that are put where a secret belongs.
 PLACEHOLDER = re.compile(r"example|changeme|your[_-]|placeholder|dummy|redacted|x{4}|\*{3}|<|\$\{|%\(", re.IGNORECASE)
+# Under a name that only says "key", a literal reaches this score if it is long and unlike words.
 LEAST_SCORE = 0.75
 
 
@@ -53,14 +63,16 @@ class Secret(NamedTuple):
 def sensitivity(name: str) -> float:
     """The weight of the most telling part of a name such as ``dbPassword`` or ``API_KEY``."""
     parts = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name).lower()
-    words = re.split(r"[^a-z0-9]+", parts)
+    words = re.split(r"[^a-z0-9]+", PUBLIC_KEY.sub("", parts))
     return max(SENSITIVE.get(w, 0) for w in [*words, *map("".join, zip(words, words[1:], strict=False))])
 
 
 def randomness(value: str) -> float:
-    """0 to 0.4: bits of Shannon entropy in the value, full from 40 bits on."""
+    """0 to 0.5: up to 0.4 for bits of Shannon entropy in the value, full from 40 bits on,
+    and 0.1 if it has 16 characters or more and doesn't consist of words."""
     bits = -sum(n * math.log2(n / len(value)) for n in Counter(value).values())
-    return 0.4 * min(1, bits / 40)
+    unlike_words = len(value) >= 16 and 5 * len(UNLIKE_WORDS.findall(value)) >= len(value)
+    return 0.4 * min(1, bits / 40) + 0.1 * unlike_words
 
 
 def assigned_literals(text: str) -> list[Secret]:
