@@ -261,7 +261,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = shared_counts(docs, total // RANGE_SIZE + 1)
     able = shared.join(classes, "set_id").where(100 * F.col("shared") >= PERCENT * F.col("n")).select(F.col("least").alias("doc_id"), F.col("set_id").alias("able"))
     able = stored(able, "able-sets")
-    some = document_sets(docs.join(able.select("doc_id").distinct(), "doc_id", "left_semi"), with_grams=True)
+    texts = docs.select("doc_id", "text")
+    # The join drops null ids, but a class may have no others.
+    chosen = texts.join(able.select("doc_id").distinct(), "doc_id", "left_semi").unionAll(texts.where(F.col("doc_id").isNull()))
+    some = document_sets(chosen, with_grams=True)
     sets = stored(some.join(able.select(F.col("able").alias("set_id")), "set_id", "left_semi").select("set_id", "n", "grams").dropDuplicates(["set_id"]), "able-grams")
     groups = connected_components(similar_sets(sets), F.col("set_id"), F.col("other")).withColumnRenamed("node", "set_id")
     least = classes.join(groups, "set_id").groupBy("component").agg(F.min("least").alias("least"))

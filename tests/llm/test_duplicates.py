@@ -32,8 +32,14 @@ def groups(rows):
 
 
 def test_near_duplicates_equal_brute_force(docs):
-    known = docs.where("doc_id is not null")
-    assert Counter(map(tuple, ngram_join.similar_documents(known).collect())) == groups(known.collect())
+    assert Counter(map(tuple, ngram_join.similar_documents(docs).collect())) == groups(docs.collect())
+
+
+def test_texts_without_id_link_others(spark):
+    words = [f"w{i}" for i in range(120)]
+    rows = spark.createDataFrame([(k, " ".join(words[i:i + 100])) for k, i in ((7, 0), (None, 10), (8, 20))], "doc_id bigint, text string")
+    found = Counter(map(tuple, ngram_join.similar_documents(rows).collect()))
+    assert found == groups(rows.collect()) == Counter([(7, 96, 7), (None, 96, 7), (8, 96, 7)])
 
 
 def test_large_blocks_are_joined_in_parts(docs, monkeypatch):
