@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and DuckDB views over a data folder."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -15,9 +14,7 @@ if str(ROOT) not in sys.path:
 
 from pyspark.sql import SparkSession
 
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -48,30 +45,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-def duck(sql: str, data_dir: str) -> list[tuple]:
-    import duckdb
-    con = duckdb.connect()
-    for p in Path(data_dir).glob("*.parquet"):
-        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).fetchall()
-
-
-def norm(v):
-    """Comparable form of a cell: maps as sorted items, lists as tuples."""
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, float):
-        return round(v, 9)
-    return v
-
-
-def bag(rows) -> list:
-    from collections import Counter
-    c = Counter(tuple(norm(x) for x in r) for r in rows)
-    return sorted(c.items(), key=repr)

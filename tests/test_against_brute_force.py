@@ -2,7 +2,7 @@
 table copy with nulls, repeated rows and repeated keys, and on sf0.001."""
 
 import pytest
-from conftest import bag
+from tables import bag
 
 import brute
 from snaptrail.jobs import history_jobs, sync_jobs

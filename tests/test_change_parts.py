@@ -1,6 +1,6 @@
 """The parts of a change log, each queried alone, against the whole log."""
 
-from conftest import bag
+from tables import bag
 
 from snaptrail.jobs import history_jobs as H
 

@@ -136,7 +136,7 @@ def test_partitioning_does_not_change_the_result(spark):
 
 
 def test_plans_have_no_python_udf_or_cartesian_product(spark):
-    from conftest import data_root
+    from tables import data_root
     from snaptrail.jobs import history_jobs
     d = str(data_root() / "sf0.001")
     for job in (history_jobs.detect_changes, history_jobs.replay_log, history_jobs.change_timeline,
@@ -147,7 +147,7 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark):
 
 
 def test_baseline_filter_reaches_the_scan(spark):
-    from conftest import data_root
+    from tables import data_root
     from snaptrail.jobs import history_jobs
     d = str(data_root() / "sf0.001")
     plan = history_jobs.detect_changes(spark, d)._jdf.queryExecution().executedPlan().toString()

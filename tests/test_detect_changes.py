@@ -1,4 +1,4 @@
-from conftest import bag, duck
+from tables import bag, duck
 
 from snaptrail.jobs import history_jobs as J
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import bag
+from tables import bag
 
 import brute
 from snaptrail.jobs import history_jobs as H
@@ -15,7 +15,7 @@ FOLDERS = ["odd", "sf0.01"]
 
 
 def path(name):
-    from conftest import data_root
+    from tables import data_root
     return str(data_root() / name)
 
 

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from conftest import data_root
+from tables import data_root
 
 from snaptrail.entities import ENTITIES
 from snaptrail.jobs import history_jobs

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import bag
+from tables import bag
 
 from snaptrail.jobs.sync_jobs import exports_of, seeded_store, store_log
 from snaptrail.streaming.exports import apply_export_stream
