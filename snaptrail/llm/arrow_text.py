@@ -26,7 +26,11 @@ def raw_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows holding about ``size`` bytes of ``text``."""
-    _, offsets = raw_text(batch.column(text))
+    yield from row_slices(batch, raw_text(batch.column(text))[1], size)
+
+
+def row_slices(batch: pa.RecordBatch, offsets: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole rows of about ``size``, where ``offsets`` add up the rows' sizes."""
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)

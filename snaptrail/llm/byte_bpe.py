@@ -26,6 +26,8 @@ from snaptrail.llm.arrow_text import lists
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How far beyond its end a match of the pattern can depend on the text.
 LOOKAHEAD = 3
+# Longer runs of white space can exhaust the stack of the library's pattern search.
+LONG_SPACES = regex.compile(r"(?<!\s)\s{10000,}")
 
 
 def read_ranks(path: str) -> bytes:
@@ -35,9 +37,22 @@ def read_ranks(path: str) -> bytes:
 
 
 @cache
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+
+
+def encode_text(text: str, ranks: bytes) -> np.ndarray:
+    """The ids of a text of any kind.
+
+    A long run of white space is one pre-token, but for its last character if text
+    follows, and is merged apart from the rest."""
+    bpe, parts, at = encoding(ranks), [], 0
+    for m in LONG_SPACES.finditer(text):
+        end = m.end() - (m.end() < len(text))
+        parts += [bpe.encode_to_numpy(text[at:m.start()]), encoding(ranks, "(?s:.+)").encode_to_numpy(text[m.start():end])]
+        at = end
+    return np.concatenate([*parts, bpe.encode_to_numpy(text[at:])]) if parts else bpe.encode_to_numpy(text)
 
 
 @cache
@@ -89,10 +104,9 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 32_768, overlap
     each row of ``docs``; its other columns are ignored. Texts over ``chunk``
     characters are encoded in pieces by several tasks."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoding(ranks)
         for b in batches:
             for part in (b.slice(i, 1_000) for i in range(0, b.num_rows, 1_000)):
-                ids = [bpe.encode_to_numpy(t.as_py() or "").astype(np.int32) for t in part.column("text")]
+                ids = [encode_text(t.as_py() or "", ranks).astype(np.int32) for t in part.column("text")]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists(ids, pa.int32())], [*part.schema.names[:-1], "ids"])
 
     key = docs.schema["doc_id"].dataType.simpleString()

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from snaptrail.llm import (
     byte_bpe,
     decontamination,
+    exact_dedup,
     host_quality,
+    importance_sampling,
     language_id,
     main_text,
     ngram_join,
     repeated_text,
     secret_scan,
+    token_alignment,
     token_counts,
     token_files,
 )
@@ -100,3 +103,20 @@ def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 400 bytes or more that the corpus holds more than once; a fingerprint stands for what is left."""
     return repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents")) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts with the highest chance."""
+    return importance_sampling.resample(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find documents with equal texts and the one of each group that stays."""
+    return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
+
+
+def aligned_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers in each document, to carry models from one vocabulary to the other."""
+    return token_alignment.align_tokenizers(
+        read_table(spark, data_dir, "documents"),
+        *(byte_bpe.read_ranks(tokenizer_file(f)) for f in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")))
