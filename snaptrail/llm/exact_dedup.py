@@ -8,7 +8,7 @@ equally many blocks have the same name if and only if their texts are equal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.sources.store import stored
@@ -32,6 +32,20 @@ def with_group(rows: DataFrame, keys: list[str], *values: Column) -> DataFrame:
     return rows.join(large, keys).unionByName(rows.join(large.select(*keys), keys, "left_anti").join(groups, keys))
 
 
+def named_blocks(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with the least ``at`` of all rows with the same ``block`` as its ``name``.
+
+    Blocks are sorted and each takes the name of the first of its kind, which moves every
+    text once. Hashes only tell beforehand which blocks are too frequent for that."""
+    mark = F.xxhash64("block")
+    counts = blocks.groupBy(mark.alias("mark")).agg(F.count(F.lit(1)).alias("n"))
+    total = blocks.count()
+    frequent = mark.isin([r["mark"] for r in counts.where(F.col("n") * LARGE > total).collect()])
+    first = F.first("at").over(Window.partitionBy("block").orderBy("at"))
+    return blocks.where(~frequent).withColumn("name", first).drop("block").unionByName(
+        with_group(blocks.where(frequent), ["block"], F.min("at").alias("name")).drop("block", "group_size"))
+
+
 def named_texts(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """``[row, doc, width, name]``: a row for each row of ``[doc_id, text]``.
 
@@ -45,8 +59,7 @@ def named_texts(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     blocks = stored(parts.select("doc", F.greatest(F.size("blocks"), F.lit(1)).alias("width"), F.posexplode_outer("blocks").alias("k", "block"))
                     .select("doc", "width", F.coalesce("k", F.lit(0)).alias("k"), F.coalesce("block", F.lit("")).alias("block"),
                             F.monotonically_increasing_id().alias("at")), "blocks")
-    first = F.min("at").alias("name")
-    units = stored(with_group(blocks, ["block"], first).select((F.col("at") - F.col("k")).alias("row"), "doc", "width", "k", "name"), "block-names")
+    units = stored(named_blocks(blocks).select((F.col("at") - F.col("k")).alias("row"), "doc", "width", "k", "name"), "block-names")
     found = units.where("width = 1").drop("k")
     widest, span = units.agg(F.max("width")).first()[0] or 1, 1
     units = units.where("width > 1")
@@ -56,7 +69,7 @@ def named_texts(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         pairs = units.groupBy("row", "width", F.floor(F.col("k") / 2).cast("int").alias("half")) \
             .agg(F.any_value("doc").alias("doc"), side(0).alias("left"), F.coalesce(side(1), F.lit(-1)).alias("right")) \
             .withColumnRenamed("half", "k").withColumn("at", F.col("row") + F.col("k") * span)
-        units = stored(with_group(stored(pairs, "pairs"), ["left", "right"], first).select("row", "doc", "width", "k", "name"), "pair-names")
+        units = stored(with_group(stored(pairs, "pairs"), ["left", "right"], F.min("at").alias("name")).select("row", "doc", "width", "k", "name"), "pair-names")
         alone = F.col("width") <= span
         found = found.unionByName(units.where(alone).drop("k"))
         units = units.where(~alone)
