@@ -30,7 +30,9 @@ N = 5
 # Two sets are linked if 100 * |A & B| >= PERCENT * |A | B|.
 PERCENT = 75
 # N-grams that one task compares by hash at a time.
-RANGE_SIZE = 2_000_000
+RANGE_SIZE = 3_000_000
+# Bytes of text whose n-grams are built at once; they take some thirty times as much memory.
+TEXT_BYTES = 1 << 20
 # Classes of a block that one task joins; larger blocks are dealt out to a task for each pair of parts.
 BLOCK_SIZE = 20_000
 GROUPS = 64
@@ -80,81 +82,98 @@ def ngram_sets(column: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def set_id(grams: np.ndarray) -> int:
-    """64-bit name of a set; a billion different sets have one pair that shares a name in 3 % of cases."""
-    return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
+def set_id(grams: np.ndarray) -> bytes:
+    """128-bit name of a set."""
+    return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
 
 
 def document_sets(docs: DataFrame, with_grams: bool) -> DataFrame:
     """``[doc_id, set_id, n]``, and ``grams`` if asked for; texts without words have a null ``set_id``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in (part for whole in batches for part in slices(whole, "text")):
+        for b in (part for whole in batches for part in slices(whole, "text", TEXT_BYTES)):
             sets = ngram_sets(b.column("text"))
-            columns = [b.column("doc_id"), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
+            columns = [b.column("doc_id"), pa.array([set_id(s) if len(s) else None for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64())]
             names = ["doc_id", "set_id", "n"]
             if with_grams:
                 columns, names = [*columns, lists([s.view(np.int64) for s in sets], pa.int64())], [*names, "grams"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {key}, set_id bigint, n bigint" + ", grams array<bigint>" * with_grams)
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {key}, set_id binary, n bigint" + ", grams array<bigint>" * with_grams)
+
+
+def short_name(name: bytes) -> int:
+    """The first half of a set's name. Sets that share it by chance are only told apart later."""
+    return int.from_bytes(name[:8], "big", signed=True)
+
+
+def arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(v.as_py(), kind) for v in column]
 
 
 def shared_counts(docs: DataFrame, ranges: int) -> DataFrame:
-    """``[set_id, shared]``: how many of a class's n-grams other classes have as well, or a few more.
+    """``[name, shared]``: how many of a class's n-grams other classes have as well, or a few more.
 
-    A task first compares the documents that it reads. An n-gram that several of them
-    have is counted there and sent on once, so frequent ones don't pile up. N-grams are
-    sent as 32 bits besides their range; equal ones by chance only let a class through."""
+    A task first compares the documents that it reads, a unit at a time. An n-gram that
+    several of them have is counted there and sent on once, so frequent ones don't pile up.
+    The others are packed by hash range, 32 bits each besides the range; equal ones by chance
+    only let a class through. Counts return packed by unit and are added up there. There are
+    never more packages than n-grams."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for number, b in enumerate(part for whole in batches for part in slices(whole, "text", 16 << 20)):
-            sets = {set_id(s): s for part in slices(b, "text") for s in ngram_sets(part.column("text")) if len(s)}
+        for number, b in enumerate(part for whole in batches for part in slices(whole, "text", 8 << 20)):
+            sets = {short_name(set_id(s)): s for part in slices(b, "text", TEXT_BYTES) for s in ngram_sets(part.column("text")) if len(s)}
             if not sets:
                 continue
             ids = np.array(list(sets), np.int64)
-            owner = np.repeat(np.arange(len(ids)), [len(s) for s in sets.values()])
+            owner = np.repeat(np.arange(len(ids), dtype=np.int32), [len(s) for s in sets.values()])
             grams = np.concatenate(list(sets.values()))
+            sets.clear()
             order = np.argsort(grams, kind="stable")
             grams, owner = grams[order], owner[order]
+            del order
             new = np.append(True, grams[1:] != grams[:-1])
             alone = new & np.append(new[1:], True)
             here = np.bincount(owner[~alone], minlength=len(ids))
-            owner = np.where(alone, owner, -1)[new]  # -1: several documents have it, and it is counted for them
-            grams = grams[new]
-            group = (grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            grams, owner = grams[alone | new], np.where(alone, owner, -1)[alone | new]  # -1: several documents have it, and it is counted for them
+            ends = np.searchsorted(grams >> np.uint64(32), -(-(np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(ranges)))
             low = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
             unit = task << 32 | number
             rows = [(-1 - unit % ranges, unit, ids[here > 0].tobytes(), here[here > 0].astype(np.int32).tobytes(), b"")]
-            ends = np.searchsorted(group, np.arange(ranges + 1, dtype=np.uint64))
-            for r in range(ranges):
+            for r in np.flatnonzero(np.diff(ends)):
                 own, value = owner[ends[r]:ends[r + 1]], low[ends[r]:ends[r + 1]]
-                order = np.argsort(own, kind="stable")
                 names, n = np.unique(own, return_counts=True)
-                rows.append((r, unit, np.where(names < 0, 0, ids[names]).tobytes(), np.where(names < 0, -n, n).astype(np.int32).tobytes(), value[order].tobytes()))
+                rows.append((int(r), unit, np.where(names < 0, 0, ids[names]).tobytes(), np.where(names < 0, -n, n).astype(np.int32).tobytes(),
+                             value[np.argsort(own, kind="stable")].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["range", "unit", "ids", "counts", "grams"])
 
     def compare(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(v.as_py(), kind) for v in table.column(name)]
-        ids, counts, grams = read("ids", np.int64), read("counts", np.int32), read("grams", np.uint32)
-        unit = np.repeat(table.column("unit").to_numpy(), [len(x) for x in ids])
+        ids, counts, grams = (arrays(table.column(c), kind) for c, kind in (("ids", np.int64), ("counts", np.int32), ("grams", np.uint32)))
+        sizes = [len(x) for x in ids]
+        unit = np.repeat(table.column("unit").to_numpy(), sizes)
         ids, counts, grams = map(np.concatenate, (ids, counts, grams))
         if table.column("range")[0].as_py() >= 0:
-            entry = np.repeat(np.arange(len(ids)), np.abs(counts))
+            entry = np.repeat(np.arange(len(ids), dtype=np.int32), np.abs(counts))
             order = np.argsort(grams, kind="stable")
             grams, entry = grams[order], entry[order]
             begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
             name = np.where(counts < 0, np.int64(-1) - unit, ids)[entry]
             several = (np.minimum.reduceat(name, begins) != np.maximum.reduceat(name, begins)) | (np.minimum.reduceat(counts[entry], begins) < 0)
             several = np.repeat(several, np.diff(np.append(begins, len(grams))))
-            counts = np.where(counts < 0, 0, np.bincount(entry[several], minlength=len(ids)))
-        some = counts > 0
-        return pa.table({"set_id": ids[some], "unit": unit[some], "shared": counts[some].astype(np.int64)})
+            counts = np.where(counts < 0, 0, np.bincount(entry[several], minlength=len(ids))).astype(np.int32)
+        cuts = np.cumsum(sizes)[:-1]
+        found = [(i[n > 0].tobytes(), n[n > 0].tobytes()) for i, n in zip(np.split(ids, cuts), np.split(counts, cuts), strict=True)]
+        return pa.table({"unit": table.column("unit"), "ids": pa.array([f[0] for f in found], pa.binary()), "counts": pa.array([f[1] for f in found], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        ids, place = np.unique(np.concatenate(arrays(table.column("ids"), np.int64)), return_inverse=True)
+        total = np.bincount(place, np.concatenate(arrays(table.column("counts"), np.int32)), len(ids))
+        return pa.table({"name": pa.array(ids, pa.int64()), "shared": pa.array(total.astype(np.int64))})
 
     return docs.select("text").mapInArrow(deal, "range bigint, unit bigint, ids binary, counts binary, grams binary") \
-        .groupBy("range").applyInArrow(compare, "set_id bigint, unit bigint, shared bigint") \
-        .groupBy("set_id", "unit").agg(F.sum("shared").alias("shared")) \
-        .groupBy("set_id").agg(F.max("shared").alias("shared"))
+        .groupBy("range").applyInArrow(compare, "unit bigint, ids binary, counts binary") \
+        .groupBy("unit").applyInArrow(add, "name bigint, shared bigint") \
+        .groupBy("name").agg(F.max("shared").alias("shared"))
 
 
 def blocks(sets: DataFrame) -> DataFrame:
@@ -256,27 +275,41 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Null texts and texts without words have no n-grams and are linked with nothing. Rows
     with the same id are judged by their own texts. Other columns are ignored."""
     found = stored(document_sets(docs, with_grams=False), "sets")
-    classes = found.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(F.min("doc_id").alias("least"), F.first("n").alias("n"))
-    total = found.agg(F.sum("n")).first()[0] or 0
-    shared = shared_counts(docs, total // RANGE_SIZE + 1)
-    able = shared.join(classes, "set_id").where(100 * F.col("shared") >= PERCENT * F.col("n")).select(F.col("least").alias("doc_id"), F.col("set_id").alias("able"))
+    classes = stored(found.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(
+        F.min("doc_id").alias("least"), F.first("n").alias("n"), F.count(F.lit(1)).alias("rows")), "classes")
+    total = classes.agg(F.sum("n")).first()[0] or 0
+    name = F.conv(F.hex(F.substring("set_id", 1, 8)), 16, -10).cast("bigint")
+    able = shared_counts(docs, total // RANGE_SIZE + 1).join(classes.withColumn("name", name), "name") \
+        .where(100 * F.col("shared") >= PERCENT * F.col("n")).select(F.col("least").alias("doc_id"), "set_id")
     able = stored(able, "able-sets")
     texts = docs.select("doc_id", "text")
     # The join drops null ids, but a class may have no others.
     chosen = texts.join(able.select("doc_id").distinct(), "doc_id", "left_semi").unionAll(texts.where(F.col("doc_id").isNull()))
     some = document_sets(chosen, with_grams=True)
-    sets = stored(some.join(able.select(F.col("able").alias("set_id")), "set_id", "left_semi").select("set_id", "n", "grams").dropDuplicates(["set_id"]), "able-grams")
-    groups = connected_components(similar_sets(sets), F.col("set_id"), F.col("other")).withColumnRenamed("node", "set_id")
+    grams = some.join(able.select("set_id"), "set_id", "left_semi").select("set_id", "n", "grams").dropDuplicates(["set_id"])
+    # From here on the classes have numbers, which take half the room.
+    grams = stored(grams.select(F.monotonically_increasing_id().alias("number"), "*"), "able-grams")
+    links = similar_sets(grams.select(F.col("number").alias("set_id"), "n", "grams"))
+    groups = connected_components(links, F.col("set_id"), F.col("other")).withColumnRenamed("node", "number") \
+        .join(grams.select("number", "set_id"), "number").select("set_id", "component")
     least = classes.join(groups, "set_id").groupBy("component").agg(F.min("least").alias("least"))
     named = groups.join(least, "component").select("set_id", F.col("least").alias("component_id"))
-    members = classes.join(named, "set_id", "left").select("set_id", F.coalesce("component_id", "least").alias("component_id"))
-    return found.join(members, "set_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    members = classes.join(named, "set_id", "left").select("set_id", "rows", F.coalesce("component_id", "least").alias("component_id"))
+    # Copies of a text that make up over a thousandth of all rows get their group by broadcast, so that no task holds them all.
+    large = F.broadcast(members.where(F.col("rows") * 1_000 > found.count()).drop("rows"))
+    rest = found.join(large.select("set_id"), "set_id", "left_anti").join(members.drop("rows"), "set_id", "left")
+    return found.join(large, "set_id").unionByName(rest) \
+        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with only the row of the smallest ``doc_id`` (null first) of each group of near
     duplicates, and one of rows that are equal in all columns."""
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64(*docs.columns).alias("row")))
-    found = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    stay = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key"))
-    return keyed.join(stay, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key = F.struct("doc_id", F.xxhash64(*docs.columns).alias("row"))
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
+    found = stored(similar_documents(rows.select(F.col("key").alias("doc_id"), "doc.text")), "groups")
+    # Only keys are compared, and of the rows only repeated ones are moved.
+    gone = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key"))
+    repeated = found.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("key")).count().where("count > 1").select("key")
+    once = rows.join(gone.unionByName(repeated), "key", "left_anti")
+    return once.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("doc.*")
