@@ -30,7 +30,7 @@ N = 5
 # Two sets are linked if 100 * |A & B| >= PERCENT * |A | B|.
 PERCENT = 75
 # N-grams that one task compares by hash at a time.
-RANGE_SIZE = 3_000_000
+RANGE_SIZE = 2_000_000
 # Bytes of text whose n-grams are built at once; they take some thirty times as much memory.
 TEXT_BYTES = 1 << 20
 # Classes of a block that one task joins; larger blocks are dealt out to a task for each pair of parts.
@@ -136,7 +136,9 @@ def shared_counts(docs: DataFrame, ranges: int) -> DataFrame:
             alone = new & np.append(new[1:], True)
             here = np.bincount(owner[~alone], minlength=len(ids))
             grams, owner = grams[alone | new], np.where(alone, owner, -1)[alone | new]  # -1: several documents have it, and it is counted for them
-            ends = np.searchsorted(grams >> np.uint64(32), -(-(np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(ranges)))
+            # Range r begins at the first hash whose upper half is r / ranges of the whole or more.
+            begins = ((np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) + np.uint64(ranges - 1)) // np.uint64(ranges)
+            ends = np.searchsorted(grams >> np.uint64(32), begins)
             low = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
             unit = task << 32 | number
             rows = [(-1 - unit % ranges, unit, ids[here > 0].tobytes(), here[here > 0].astype(np.int32).tobytes(), b"")]

@@ -35,6 +35,15 @@ def test_near_duplicates_equal_brute_force(docs):
     assert Counter(map(tuple, ngram_join.similar_documents(docs).collect())) == groups(docs.collect())
 
 
+def test_ngrams_are_dealt_out_evenly(docs, monkeypatch):
+    """Many ranges, and every one of them small."""
+    monkeypatch.setattr(ngram_join, "RANGE_SIZE", 100)
+    test_near_duplicates_equal_brute_force(docs)
+    monkeypatch.setattr(ngram_join, "RANGE_SIZE", 2_000_000)
+    shared = {n: Counter(map(tuple, ngram_join.shared_counts(docs, n).collect())) for n in (1, 50)}
+    assert shared[1] == shared[50]
+
+
 def test_texts_without_id_link_others(spark):
     words = [f"w{i}" for i in range(120)]
     rows = spark.createDataFrame([(k, " ".join(words[i:i + 100])) for k, i in ((7, 0), (None, 10), (8, 20))], "doc_id bigint, text string")
