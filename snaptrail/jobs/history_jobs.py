@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..entities import ENTITIES
-from ..operators import audit, history as H, snapshots as S
+from ..operators import audit, cells, history as H, snapshots as S
 from ..session import work_root
 from ..sources.store import read_back, write_table
 from ..sources.tables import read_history, read_mains
@@ -39,6 +39,16 @@ def detect_changes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN
     return H.detect_changes(hist, cur, run_ts)
 
 
+def cell_value_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each current cell has held its value, and what stood there before."""
+    return cells.cell_value_since(*load(spark, data_dir))
+
+
+def center_headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centers and their employees by country, over all archived states up to today."""
+    return cells.headcount_by_country(*load(spark, data_dir))
+
+
 def cell_changes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Only the changed-cell rows of :func:`detect_changes`."""
     hist, cur = load(spark, data_dir)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ..entities import ENTITIES
 from ..operators.changes import diff_states, flatten_context
 from ..operators.history import latest_snapshot, mains_as_states
+from ..plans import repair
+from ..plans.repair import undo_run
 from ..plans.sync import STEPS, SyncOptions, SyncStopped, SyncStore, sync_exports
 from ..session import work_root
 from ..sources.sheets import clean_exports, validate_exports
@@ -120,6 +122,29 @@ def sync_new_scope_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
                               purpose="sync-new-scope"))
 
 
+def sync_union_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-entity sync with main tables that gain the columns added to their sheets."""
+    store = seeded_store(spark, data_dir, "sync-union")
+    rows, headers, exports = exports_of(spark, data_dir)
+    sync_exports(store.add_columns(headers, exports), rows, headers, exports, SyncOptions(fields="union"))
+    return store_log(store)
+
+
+def undo_bad_run(spark: SparkSession, data_dir: str, bad_at: str = "2025-03-10 00:00:00", run_ts: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Take back what each entity's first load from ``bad_at`` on did; later edits stay."""
+    store = seeded_store(spark, data_dir, "undo")
+    undo_run(store, bad_at, run_ts)
+    return store.main_states(store.specs)
+
+
+def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the people who asked for it; returns the prospects that are left, current and archived."""
+    store = seeded_store(spark, data_dir, "erasure")
+    repair.erase_people(store, read_table(spark, data_dir, "erasure_requests"))
+    current = store.main_states(["prospects"]).select(F.lit(None).cast("timestamp_ntz").alias("snapshot_at"), "uuid", "data")
+    return current.unionByName(store.history().where(F.col("entity") == "prospects").select("snapshot_at", "uuid", "data"))
+
+
 def sync_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-entity sync stopped after each kind of write in turn and
     restarted each time; the finished store equals an uninterrupted run."""

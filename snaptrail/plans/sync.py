@@ -39,8 +39,8 @@ from pyspark.sql import types as T
 from ..entities import ENTITIES
 from ..operators.history import main_as_state
 from ..sources.store import stored
-from ..sources.sheets import clean_exports, validate_exports
-from ..sources.store import exists, read_text, write_table, write_text
+from ..sources.sheets import added_columns, clean_exports, validate_exports
+from ..sources.store import exists, list_folders, read_text, write_table, write_text
 from ..spec import EntitySpec
 from .chain import archived_rows, chain_log
 
@@ -138,7 +138,9 @@ class SyncStore:
         own = self.spark.read.schema(HISTORY_STORE_SCHEMA).parquet(self.path("history"))
         if self.base_history is None:
             return own
-        base = self.base_history.where(F.col("entity").isin(list(self.specs))).select(
+        # A rewritten history holds the base rows itself.
+        read = [e for e in self.specs if not exists(self.spark, self.path("imported", e))]
+        base = self.base_history.where(F.col("entity").isin(read)).select(
             "snapshot_at", "uuid", "data", "entity", F.lit("base").alias("run"))
         return base.unionByName(own)
 
@@ -173,7 +175,8 @@ class SyncStore:
     def main(self, entity: str) -> DataFrame:
         spec = self.specs[entity]
         if entity in self.base_mains and not exists(self.spark, self.path("main", entity, "_SUCCESS")):
-            return self.base_mains[entity].select(*spec.columns)
+            base = self.base_mains[entity]
+            return base.select(*[F.col(c) if c in base.columns else F.lit(None).cast("string").alias(c) for c in spec.columns])
         return self.spark.read.schema(spec.main_schema()).parquet(self.path("main", entity))
 
     def main_states(self, entities: Iterable[str]) -> DataFrame:
@@ -183,6 +186,16 @@ class SyncStore:
             out = part if out is None else out.unionByName(part)
         return out
 
+    def add_columns(self, headers: DataFrame, exports: DataFrame) -> "SyncStore":
+        """Give each entity the columns that its exports or its stored main table have beyond
+        its own. They are null wherever a table or an export lacks them."""
+        new = {e: list(names) for e, names in added_columns(headers, exports, self.specs.values()).items()}
+        for name, spec in self.specs.items():
+            if exists(self.spark, self.path("main", name, "_SUCCESS")):
+                new[name] = [*self.spark.read.parquet(self.path("main", name)).columns, *new.get(name, [])]
+            self.specs[name] = spec.with_columns(dict.fromkeys([*spec.columns, *new.get(name, [])]))
+        return self
+
     # ---- set-up ----------------------------------------------------------------------------
     def create_tables(self) -> "SyncStore":
         """Empty main, history, change-log and ledger tables with fixed schemas
@@ -216,14 +229,15 @@ def sync_exports(store: SyncStore, rows: DataFrame, headers: DataFrame, exports:
     stopped batch first). Returns the number of runs completed by this call."""
     spark = store.spark
     done = _resume(store, _export_loads(store, rows, headers, exports), stop_after)
-    exports = exports.where(F.col("worksheet").isin(list(store.specs)))
+    finished = store.ledger().select("export_id")
+    exports = exports.where(F.col("worksheet").isin(list(store.specs))).join(finished, "export_id", "left_anti")
+    rows = rows.join(F.broadcast(exports.select("export_id")), "export_id", "left_semi")
     # One row per export, computed once (a cleaning pass over keyed worksheets).
     checks = stored(validate_exports(rows, headers, exports, missing_as=options.missing_as,
                                      specs=store.specs.values()))
     accepted = checks.where("accepted").select("export_id", F.col("worksheet").alias("entity"),
                                                F.col("exported_at").alias("run_ts"))
-    finished = store.ledger().select("export_id")
-    pending = accepted.join(finished, "export_id", "left_anti").orderBy("entity", "run_ts", "export_id").collect()
+    pending = accepted.orderBy("entity", "run_ts", "export_id").collect()
     stale = []
     if options.skip_stale:
         last = {r["entity"]: r["run_ts"] for r in store.ledger().groupBy("entity").agg(
@@ -326,7 +340,7 @@ def _resume(store, build, stop_after) -> int:
     spark = store.spark
     if not exists(spark, store.path("batches")):
         return 0
-    fs_list = _list_dirs(spark, store.path("batches"))
+    fs_list = list_folders(spark, store.path("batches"))
     n = 0
     for b in sorted(fs_list):
         if exists(spark, store.path("batches", b, "DONE")):
@@ -340,13 +354,6 @@ def _resume(store, build, stop_after) -> int:
     return n
 
 
-def _list_dirs(spark, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def _runs_frame(spark, manifest) -> DataFrame:
     import datetime as dt
     return spark.createDataFrame(

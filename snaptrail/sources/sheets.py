@@ -45,6 +45,14 @@ def normalized_headers(headers: DataFrame, exports: DataFrame, specs=None) -> Da
                     (n_same > 1).alias("collides"))
 
 
+def added_columns(headers: DataFrame, exports: DataFrame, specs=None) -> dict[str, list[str]]:
+    """Columns, by worksheet, that exports have and their entity lacks, in alphabetical order.
+    Headers without a name, or with the name of another one, don't count."""
+    new = normalized_headers(headers, exports, specs).where(~F.col("known") & ~F.col("collides") & (F.col("column_name") != ""))
+    found = new.join(exports.select("export_id", "worksheet"), "export_id").groupBy("worksheet").agg(F.sort_array(F.collect_set("column_name")).alias("names"))
+    return {r["worksheet"]: r["names"] for r in found.collect()}
+
+
 def column_positions(headers: DataFrame, exports: DataFrame, specs=None) -> DataFrame:
     """Per export: the 1-based header position of every entity column
     (0 when the export lacks it), aligned with the entity's column list.

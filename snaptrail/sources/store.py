@@ -13,6 +13,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
                 dynamic: bool = False) -> None:
     """Write ``df`` as Parquet. ``dynamic`` replaces only the partitions present
     in ``df`` (idempotent per partition), which is how runs append."""
+    if partition_by:
+        # Rows of a partition meet first, so that not every task writes a file for each.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -34,6 +37,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file through the cluster file system."""
     jvm = spark.sparkContext._jvm

@@ -21,9 +21,13 @@ from ..sources.store import exists, write_table
 
 
 def apply_export_stream(store: SyncStore, rows_stream: DataFrame, headers: DataFrame, exports: DataFrame,
-                        checkpoint: str, options: SyncOptions = SyncOptions(skip_stale=True)):
+                        checkpoint: str, options: SyncOptions = SyncOptions(skip_stale=True), complete: bool = False):
     """Start the stream and process everything available now; returns the
-    finished streaming query."""
+    finished streaming query.
+
+    Exports arrive in the order of their ids, but one may be spread over several files.
+    So each worksheet's newest export waits until a later one has begun to arrive, or
+    until the caller knows that all files are there (``complete``)."""
     options = SyncOptions(**{**options.__dict__, "skip_stale": True})
 
     landed = store.path("landed", hashlib.sha256(checkpoint.encode()).hexdigest()[:16])
@@ -37,5 +41,9 @@ def apply_export_stream(store: SyncStore, rows_stream: DataFrame, headers: DataF
     q.awaitTermination()
     if exists(store.spark, landed):
         rows = store.spark.read.schema(rows_stream.schema).parquet(landed)
-        sync_exports(store, rows, headers, exports.join(rows.select("export_id").distinct(), "export_id", "left_semi"), options)
+        there = exports.join(rows.select("export_id").distinct(), "export_id", "left_semi")
+        if not complete:
+            newest = there.groupBy("worksheet").agg(F.max("export_id").alias("export_id"))
+            there = there.join(newest, ["worksheet", "export_id"], "left_anti")
+        sync_exports(store, rows, headers, there, options)
     return q

@@ -78,8 +78,8 @@ def replay(data_dir, fields="old"):
     return out
 
 
-def clean_exports(data_dir, missing_as=None):
-    """{export_id: (worksheet, exported_at, names, kept records)}."""
+def clean_exports(data_dir, missing_as=None, extra=False):
+    """{export_id: (worksheet, exported_at, names, kept records)}. ``extra``: records keep columns that the entity lacks."""
     exports = {e["export_id"]: e for e in table(data_dir, "sheet_exports")}
     headers = defaultdict(dict)
     for h in table(data_dir, "sheet_headers"):
@@ -100,7 +100,7 @@ def clean_exports(data_dir, missing_as=None):
             if all(c is None or c in TOKENS for c in cells):
                 continue
             rec = {}
-            for c in spec.columns:
+            for c in (*spec.columns, *(n for n in first if extra and n and n not in spec.columns)):
                 p = first.get(c)
                 v = cells[p - 1] if p is not None and p <= len(cells) else None
                 v = None if v is None or v in TOKENS else v
@@ -110,12 +110,12 @@ def clean_exports(data_dir, missing_as=None):
     return out
 
 
-def validate(clean):
+def validate(clean, extra=False):
     reasons = {}
     for eid, (ws, _, names, recs) in clean.items():
         spec = ENTITIES[ws]
         reason = None
-        if any(n not in spec.columns for n in names):
+        if any(n not in spec.columns and not (extra and n) for n in names):
             reason = "unknown_column"
         elif len(set(names)) != len(names):
             reason = "duplicate_column"
@@ -130,10 +130,10 @@ def validate(clean):
 
 
 def sync_all(data_dir, *, baseline="latest", new_scope="history", missing_as=None, skip_stale=False,
-             with_export=False, newest_only=False):
+             with_export=False, newest_only=False, fields="old"):
     """Run every entity's accepted exports one by one against its stored tables."""
-    clean = clean_exports(data_dir, missing_as)
-    reasons = validate(clean)
+    clean = clean_exports(data_dir, missing_as, fields == "union")
+    reasons = validate(clean, fields == "union")
     hist = table(data_dir, "main_history")
     m = mains(data_dir)
     out = []
@@ -163,7 +163,7 @@ def sync_all(data_dir, *, baseline="latest", new_scope="history", missing_as=Non
             else:
                 base = []
             seen = {h[2] for h in history if h[2] is not None} if new_scope == "history" else None
-            rows = diff(entity, base, main, seen=seen, ts=ts)
+            rows = diff(entity, base, main, seen=seen, ts=ts, fields=fields)
             out += [(eid, *r) for r in rows] if with_export else rows
     return out
 
