@@ -28,21 +28,21 @@ def letters(text: str) -> bytes:
     return NO_LETTERS.sub(" ", text.lower()).encode()
 
 
-def language_samples(docs: DataFrame, rows: int = 400, chars: int = 250) -> dict[str, bytes]:
-    """Raw dictionary content for each non-null ``lang`` of ``docs``: from at most ``rows``
-    documents, at most ``chars`` characters of each (100 kB a language).
+def language_samples(docs: DataFrame, rows: int = 100, longest: int = 2_000) -> dict[str, bytes]:
+    """Raw dictionary content for each non-null ``lang`` of ``docs``: the whole texts of at most
+    ``rows`` documents of at most ``longest`` characters (200 kB a language, mostly half of it).
 
     Documents are picked by a hash of their ids, so that the choice is the same in
     every run. Rows without text are left out."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    n = {r["lang"]: r["count"] for r in docs.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()}
+    labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") <= longest))
+    n = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not n:
         return {}
     # First a hash threshold for about three times as many rows, then the least hashes.
     share = F.element_at(F.create_map(*[F.lit(x) for lang, c in n.items() for x in (lang, min(1.0, 3 * rows / c))]), F.col("lang"))
     order = F.xxhash64("doc_id")
     picked = labelled.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000) \
-        .select("lang", order.alias("order"), F.substring("text", 1, chars).alias("part")) \
+        .select("lang", order.alias("order"), F.col("text").alias("part")) \
         .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "part"))).where(F.col("n") <= rows)
     parts: dict[str, dict[str, None]] = {}
     for r in picked.orderBy("lang", "n").collect():

@@ -38,6 +38,12 @@ ASIDE_NAMES = frozenset(
     "social sponsored subscribe toolbar widget".split())
 
 
+# First words of names that tell how a wrapper is laid out, as in has-sidebar.
+LAYOUT = frozenset("has hide is no not with without".split())
+# An element of one of these names is no article even if it is marked as one.
+NEVER_ARTICLE = frozenset("ad ads advert adverts comment comments disqus promo related respond sponsored".split())
+
+
 class Weights(NamedTuple):
     """Cost of each kind of tag, in words, by name and by whether it stands in an aside part;
     ``other`` is that of tags never seen."""
@@ -63,6 +69,13 @@ class Element(NamedTuple):
     aside: bool
     flow: bool
     holds: list[str]
+    never: bool = False  # within an aside part that marked articles don't leave
+
+
+def aside_words(attributes: str) -> set[str]:
+    """Words in class, id and role that name a part beside the article."""
+    names = [re.split(r"[^a-z]+", name) for v in NAMES.finditer(attributes) for name in v[v.lastindex].lower().split()]
+    return {w for words in names if words[0] not in LAYOUT for w in words} & ASIDE_NAMES
 
 
 def pieces(page: str) -> Iterator[Piece]:
@@ -85,14 +98,18 @@ def pieces(page: str) -> Iterator[Piece]:
                     break
             yield Piece("/" + name, "", top.aside, top.flow)
             continue
-        aside = top.aside or name in ASIDE or name == "header" and not articles or name not in ("html", "body", "article", "main") and any(
-            w in ASIDE_NAMES for v in NAMES.finditer(m[4] or m[7] or "") for w in re.split(r"[^a-z]+", v[v.lastindex].lower()))
+        words = aside_words(m[4] or m[7] or "") if name not in ("html", "body") else set()
+        never = top.never or name in ASIDE or bool(words & NEVER_ARTICLE)
+        if name in ("article", "main"):
+            aside = never
+        else:
+            aside = top.aside or never or bool(words) or name == "header" and not articles
         flow = top.flow or bool(top.holds) or name in ("article", "main") and not aside
         # A title directly in the body may be the site's, with menus after it.
         if not aside and (name == "p" or name == "h1" and top.name != "body"):
             top.holds.append(name)
         if name not in VOID:
-            stack.append(Element(name, aside, flow, []))
+            stack.append(Element(name, aside, flow, [], never))
             articles += name == "article"
         yield Piece(name, "", aside, flow)
 
@@ -144,8 +161,12 @@ def main_text(page: str, weights: Weights) -> str:
 
 
 def labelled_pages(pages: DataFrame, rows: int = 500) -> list[str]:
-    """At most ``rows`` pages with a marked article, picked by a hash of their ids."""
-    found = pages.where(F.lower("html").rlike("<(article|main)[^a-z]")).select(F.xxhash64("page_id").alias("order"), "html")
+    """At most ``rows`` pages with a marked article, picked by a hash."""
+    order = F.xxhash64("page_id", "html")
+    found = pages.where(F.lower("html").rlike("<(article|main)[^a-z]")).select(order.alias("order"), "html")
+    # First a hash threshold for about three times as many rows, so that tasks send few pages.
+    share = min(1.0, 3 * rows / max(1, found.count()))
+    found = found.where(F.pmod("order", F.lit(1_000_000)) < share * 1_000_000)
     return [r["html"] for r in found.orderBy("order", "html").limit(rows).collect()]
 
 

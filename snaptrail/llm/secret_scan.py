@@ -23,12 +23,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # In the order in which secrets that start at one place are listed.
 KINDS = ("assign", "access", "hex", "literal")
 
-OPERATOR = re.compile(r"[:=]")
-NAME_BEFORE = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]*[ \t]*:?$""", re.ASCII)
-VALUE_AFTER = re.compile(r"""[=>]?[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([^\s"'`,;#(){}\[\]]+))""")
-REFERENCE = re.compile(r"\$?([A-Za-z_][\w.]*)", re.ASCII)
-# Longest stretch before an operator that is searched for a name.
-NAME_CHARS = 100
+# A name, what may stand between it and the operator, and blanks before the value. Possessive
+# repeats and the look behind keep the search from reading any stretch twice.
+NAME = re.compile(r"""(?<![\w.-])[\d.-]*+([A-Za-z_][\w.-]*+)["'\]]*+[ \t]*+:?[:=][=>]?[ \t]*+""", re.ASCII)
+QUOTED = re.compile(r""""([^"\n]*+)"|'([^'\n]*+)'|`([^`\n]*+)`""")
+UNQUOTED = re.compile(r"""[^\s"'`,;#(){}\[\]]++""")
+REFERENCE = re.compile(r"\$?([A-Za-z_][\w.]*+)", re.ASCII)
 
 # How much a part of a name says that its value is secret.
 SENSITIVE = {
@@ -79,22 +79,30 @@ def assigned_literals(text: str) -> list[Secret]:
     """Literals that are assigned, directly or by way of other names, to a sensitive name."""
     known: dict[str, tuple[int, int]] = {}
     under: dict[tuple[int, int], float] = {}
-    for op in OPERATOR.finditer(text):
-        name = NAME_BEFORE.search(text, max(0, op.start() - NAME_CHARS), op.start())
-        value = name and VALUE_AFTER.match(text, op.end())
-        if not value:
-            continue
-        span = value.span(value.lastindex)
-        if value.lastindex == 4 and (ref := REFERENCE.fullmatch(value[4])) and ref[1] in known:
-            span = known[ref[1]]
+    word_end = 0
+    for name in NAME.finditer(text):
+        at = name.end()
+        if value := QUOTED.match(text, at):
+            span = value.span(value.lastindex)
+        else:
+            # Names in a word such as a:b:c all have values that end with the word.
+            if at >= word_end:
+                word_end = value.end() if (value := UNQUOTED.match(text, at)) else at
+            if at == word_end:
+                continue
+            ref = REFERENCE.fullmatch(text, at, word_end)
+            span = known.get(ref[1], (at, word_end)) if ref else (at, word_end)
         known[name[1]] = span
         under[span] = max(under.get(span, 0), sensitivity(name[1]))
-    found = []
-    for (start, end), weight in under.items():
+    found, done = [], 0
+    for (start, end), weight in sorted(under.items()):
+        # A value within one that is secret already adds nothing.
+        if not weight or end <= done or end - start < 8 or PLACEHOLDER.search(text, start, end):
+            continue
         value = text[start:end]
-        if weight and end - start >= 8 and not re.search(r"\s", value) and not PLACEHOLDER.search(value) \
-                and weight + randomness(value) >= LEAST_SCORE:
+        if not re.search(r"\s", value) and weight + randomness(value) >= LEAST_SCORE:
             found.append(Secret("literal", start, end, start, end))
+            done = end
     return found
 
 

@@ -39,8 +39,8 @@ class Counts(dict):
         self.tokenizer = WordTokenizer(model)
 
     def __missing__(self, word: str) -> int:
-        parts = self.tokenizer.parts(word)
-        n = sum(map(self.__getitem__, parts)) if parts else len(self.tokenizer.ids(word))
+        parts, found = self.tokenizer.read(word)
+        n = sum(map(self.__getitem__, parts)) if parts else len(found)
         if len(self) < REMEMBERED:
             self[word] = n
         return n

@@ -8,6 +8,7 @@ only the metadata, or only the ids of a range of documents.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -37,8 +38,8 @@ class WordIds(dict):
         self.tokenizer = WordTokenizer(model)
 
     def __missing__(self, word: str) -> bytes:
-        parts = self.tokenizer.parts(word)
-        ids = b"".join(map(self.__getitem__, parts)) if parts else np.array(self.tokenizer.ids(word), "<u4").tobytes()
+        parts, found = self.tokenizer.read(word)
+        ids = b"".join(map(self.__getitem__, parts)) if parts else struct.pack(f"<{len(found)}I", *found)
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids

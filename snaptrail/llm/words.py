@@ -30,16 +30,19 @@ class WordTokenizer:
         self.merge = self.tokenizer.model.tokenize
         self.characters = ByteCharacters()
 
-    def parts(self, word: str) -> tuple[str, ...]:
-        """Other strings whose ids, joined, are those of ``word``; none if it must be encoded itself."""
+    def read(self, word: str) -> tuple[tuple[str, ...], list[int]]:
+        """Either other strings whose ids, joined, are those of ``word``, or its ids.
+
+        Normalising takes longer than the merges, so ASCII words do without."""
         letters = word.rstrip(punctuation)
         if letters != word:
-            return (letters, word[len(letters):]) if letters.isalpha() else ()
-        if word.isalpha() and (plain := self.normalize(word)) != word and plain.isalpha() and self.normalize(plain) == plain:
-            return (plain,)
-        return ()
-
-    def ids(self, word: str) -> list[int]:
-        if word.isalpha() and self.normalize(word) == word:
-            return [t.id for t in self.merge(word if word.isascii() else word.translate(self.characters))]
+            return ((letters, word[len(letters):]), []) if letters.isalpha() else ((), self.encode(word))
+        if not word.isalpha():
+            return (), self.encode(word)
+        plain = word.lower() if word.isascii() else self.normalize(word)
+        if plain == word:
+            return (), [t.id for t in self.merge(word if word.isascii() else word.translate(self.characters))]
+        return ((plain,), []) if plain.isalpha() and (plain.isascii() or self.normalize(plain) == plain) else ((), self.encode(word))
+
+    def encode(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
