@@ -25,11 +25,11 @@ from snaptrail.llm.arrow_text import lists, row_slices, slices
 from snaptrail.sources.store import stored
 
 # Tokens of A after which a long text is entered anew, and how many of them are tried for it.
-STRETCH, TRIES = 1_024, 64
+STRETCH, TRIES = 256, 32
 # The most frequent pairs of ids are sent to every task (24 bytes each); others are joined.
 HEAD = 500_000
 # Tokens of A that are aligned at once; a longer text forms a batch of its own.
-BATCH_TOKENS = 1_000_000
+BATCH_TOKENS = 200_000
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
