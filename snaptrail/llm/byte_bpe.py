@@ -27,7 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # How far beyond its end a match of the pattern can depend on the text.
 LOOKAHEAD = 3
 # Longer runs of white space can exhaust the stack of the library's pattern search.
-LONG_SPACES = regex.compile(r"(?<!\s)\s{10000,}")
+LONG = 10_000
+LONG_SPACES = regex.compile(rf"(?<!\s)\s{{{LONG},}}")
 
 
 def read_ranks(path: str) -> bytes:
@@ -48,7 +49,7 @@ def encode_text(text: str, ranks: bytes) -> np.ndarray:
     A long run of white space is one pre-token, but for its last character if text
     follows, and is merged apart from the rest."""
     bpe, parts, at = encoding(ranks), [], 0
-    for m in LONG_SPACES.finditer(text):
+    for m in LONG_SPACES.finditer(text) if len(text) >= LONG else ():
         end = m.end() - (m.end() < len(text))
         parts += [bpe.encode_to_numpy(text[at:m.start()]), encoding(ranks, "(?s:.+)").encode_to_numpy(text[m.start():end])]
         at = end
