@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..entities import ENTITIES
-from ..operators import audit, cells, history as H, snapshots as S
+from ..operators import archive, audit, cells, history as H, profiles, snapshots as S
 from ..session import work_root
 from ..sources.store import read_back, write_table
 from ..sources.tables import read_history, read_mains
@@ -49,6 +49,34 @@ def center_headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.headcount_by_country(*load(spark, data_dir))
 
 
+def center_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a profile of each center: industry, functions, services, software and contacts."""
+    found = profiles.center_profiles(read_mains(spark, data_dir))
+    path = work_root(spark, "center-profiles")
+    write_table(found, path)
+    return read_back(spark, path, found)
+
+
+def software_adoption_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each center has used each software."""
+    return profiles.software_periods(*load(spark, data_dir))
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive as differences between snapshots, with the list of snapshot times,
+    and make sure that every snapshot can be rebuilt from the two."""
+    history = read_history(spark, data_dir)
+    root = work_root(spark, "compact-history")
+    differences, times = archive.compact(history), history.select("entity", "snapshot_at").distinct()
+    write_table(differences, f"{root}/differences", partition_by=("entity",))
+    write_table(times, f"{root}/times")
+    written = read_back(spark, f"{root}/differences", differences)
+    wrong = archive.unlike(history, archive.rebuild(written, read_back(spark, f"{root}/times", times))).first()
+    if wrong:
+        raise ValueError(f"the snapshot of {wrong['entity']} at {wrong['snapshot_at']} cannot be rebuilt")
+    return written
+
+
 def cell_changes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Only the changed-cell rows of :func:`detect_changes`."""
     hist, cur = load(spark, data_dir)

@@ -145,6 +145,11 @@ def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.unionByName(store.history().where(F.col("entity") == "prospects").select("snapshot_at", "uuid", "data"))
 
 
+def repair_renamed_accounts(spark: SparkSession, data_dir: str, run_ts: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Rows that still carry an account's former name get its present one."""
+    return repair.follow_renames(seeded_store(spark, data_dir, "renames"), run_ts)
+
+
 def sync_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-entity sync stopped after each kind of write in turn and
     restarted each time; the finished store equals an uninterrupted run."""

@@ -1,4 +1,4 @@
-"""Jobs that rewrite stored tables: erasing people and undoing a load.
+"""Jobs that rewrite stored tables: erasing people, undoing a load and following renamed accounts.
 
 Every new table is staged before the first old one gives way. A stop in between is
 made good by the next call, or by :func:`finish_replacements`: either nothing has
@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payload import match_key, payload_get, run_timestamp
+from ..functions.payload import context_of, match_key, payload_get, run_timestamp
 from ..functions.text import collapse_case_space
 from ..operators.history import main_as_state
 from ..operators.merge import states_around, undo
@@ -133,3 +133,45 @@ def erase_people(store: SyncStore, requests: DataFrame, entity: str = "prospects
                     new[part] = left(spark.read.parquet(store.path(part)), in_data)
     replace_tables(store, new, {f"history/entity={entity}": "run", f"change_log/entity={entity}": "run"}, imported=entity, stop_after=stop_after)
     return spark.read.schema(report.schema).parquet(store.path("erasures", job))
+
+
+ACCOUNT = "account_global_legal_name"
+
+
+def renamed_accounts(accounts: DataFrame, history: DataFrame) -> DataFrame:
+    """``[former_name, name]``: names that no account bears at present and exactly one bore formerly, with its present name."""
+    present = accounts.select("uuid", F.col(ACCOUNT).alias("name"))
+    past = history.where(F.col("entity") == "accounts").select("uuid", payload_get("data", ACCOUNT).alias("former_name")).where("former_name != 'nan'").distinct()
+    former = past.join(present, "uuid").where(~F.col("former_name").eqNullSafe(F.col("name"))) \
+        .groupBy("former_name").agg(F.countDistinct("uuid").alias("n"), F.first("name").alias("name")).where("n = 1 and name is not null")
+    return former.join(present.select(F.col("name").alias("former_name")), "former_name", "left_anti").select("former_name", "name")
+
+
+def follow_renames(store: SyncStore, run_ts, stop_after: str | None = None) -> DataFrame:
+    """Give rows that carry an account's former name its present one, in all tables that refer to accounts.
+
+    The outgoing tables are archived at ``run_ts`` and every repaired cell is logged. Returns, and keeps
+    under ``renamed``, the rows of these tables: ``[entity, uuid, former_name, data]``; ``former_name`` is
+    null where nothing was replaced."""
+    finish_replacements(store)
+    names = stored(renamed_accounts(store.main("accounts"), store.history()), "renames")
+    entities = [e for e, spec in store.specs.items() if e != "accounts" and ACCOUNT in spec.columns]
+    old = store.main_states(entities)
+    new = F.transform_values("data", lambda c, v: F.when((c == ACCOUNT) & F.col("name").isNotNull(), F.col("name")).otherwise(v))
+    repaired = stored(old.withColumn("former_name", payload_get("data", ACCOUNT)).join(names, "former_name", "left")
+                      .select("entity", "uuid", F.when(F.col("name").isNotNull(), F.col("former_name")).alias("former_name"), new.alias("data")), "repaired")
+    run = "rename-" + "".join(c for c in str(run_ts) if c.isalnum())
+    at = run_timestamp(run_ts)
+    specs = [store.specs[e] for e in entities]
+    log = repaired.where(F.col("former_name").isNotNull()).select(
+        "entity", F.lit(None).cast("int").alias("run_seq"), F.lit(None).cast("bigint").alias("export_id"), "uuid",
+        context_of(F.col("data"), F.col("entity"), specs).alias("context"), F.lit(ACCOUNT).alias("field_name"),
+        F.col("former_name").alias("old_value"), payload_get("data", ACCOUNT).alias("new_value"), at.alias("changed_at"))
+    tables = {f"renamed/{run}": repaired}
+    for spec in specs:
+        own = F.col("entity") == spec.name
+        tables[f"history/entity={spec.name}/run={run}"] = old.where(own).select(at.alias("snapshot_at"), "uuid", "data")
+        tables[f"change_log/entity={spec.name}/run={run}"] = log.where(own).drop("entity")
+        tables[f"main/{spec.name}"] = repaired.where(own).select(*[F.col("data")[c].alias(c) for c in spec.columns])
+    replace_tables(store, tables, stop_after=stop_after)
+    return store.spark.read.schema(repaired.schema).parquet(store.path("renamed", run))
