@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import collapse_case_space
+from ..sources.store import stored
+from .components import connected_components
 from .snapshots import canonical
 
 
@@ -95,28 +97,69 @@ LEGAL_SUFFIXES = (
 
 
 def name_key(name: F.Column) -> F.Column:
-    """Comparison key of a company name: punctuation to space, legal-form words
+    """Comparison key of a company name: abbreviations without their dots ("S.A." is
+    "SA"), other punctuation to space, legal-form words
     dropped, white space collapsed and doubled letters written once ("Widgetts" is
     "Widgets"). A name of legal-form words alone keeps them; one without any letter
     or digit has no key. Other single letters count, because they tell real companies
     apart. Callers compare keys case- and accent-insensitively through the
     ``UNICODE_CI_AI`` collation."""
-    words = F.filter(F.split(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", " "), " "), lambda w: w != "")
+    plain = F.regexp_replace(F.lower(name), r"(?<=(?<![\p{L}\p{M}\p{N}])\p{L})\.(?=\p{L}(?![\p{L}\p{M}\p{N}]))", "")
+    words = F.filter(F.split(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "), " "), lambda w: w != "")
     kept = F.filter(words, lambda w: ~w.isin(list(LEGAL_SUFFIXES)))
     key = F.array_join(F.when(F.size(kept) > 0, kept).otherwise(words), " ")
     return F.nullif(F.regexp_replace(key, r"(\p{L})\1+", "$1"), F.lit(""))
 
 
+# A word of so many letters may have one slip of the keyboard; in shorter ones it makes another name.
+SLIP_LETTERS = 7
+
+
+def companies_of(names: DataFrame) -> DataFrame:
+    """``[name, company]``: the distinct names of ``[name]`` with a key that names of one company share.
+
+    Names are alike if their comparison keys are equal, also after one letter is left out of a
+    long word of either: so a letter may be missing, added, wrong or swapped with the next.
+    Every key is listed under each of its spellings with a letter less, and meets the least key
+    there, so names are never compared in pairs. Names without a letter or digit have no company."""
+    keyed = names.select("name", name_key(F.col("name")).alias("key")).distinct().where(F.col("key").isNotNull()) \
+        .withColumn("folded", F.expr("collate(key, 'UNICODE_CI_AI')"))
+    keys = stored(keyed.groupBy("folded").agg(F.min("key").alias("key")).select("key"), "company-keys")
+    words = F.split("key", " ")
+    drop = lambda w, i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.length(w)))
+    shorter = lambda w, n: F.transform(F.sequence(F.lit(1), F.length(w)), lambda i: F.array_join(F.concat(
+        F.slice(words, F.lit(1), n), F.array(drop(w, i)), F.slice(words, n + 2, F.size(words))), " "))
+    long = lambda w: w.rlike(rf"\A[\p{{L}}\p{{M}}]{{{SLIP_LETTERS},}}\z")
+    spellings = F.flatten(F.transform(words, lambda w, n: F.when(long(w), shorter(w, n)).otherwise(F.array().cast("array<string>"))))
+    listed = keys.select("key", F.explode(F.array_append(spellings, F.col("key"))).alias("spelling")) \
+        .withColumn("spelling", F.expr("collate(spelling, 'UNICODE_CI_AI')"))
+    least = listed.groupBy("spelling").agg(F.min("key").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = connected_components(listed.join(least, "spelling"), F.col("key"), F.col("least"))
+    named = keys.join(groups, F.col("key") == F.col("node"), "left").select(
+        F.expr("collate(key, 'UNICODE_CI_AI')").alias("folded"), F.coalesce("component", "key").alias("company"))
+    return keyed.join(named, "folded").select("name", "company")
+
+
 def near_duplicate_names(df: DataFrame, name_col: str) -> DataFrame:
-    """Groups of distinct names sharing a comparison key, for groups with two
-    or more spellings: ``[group_key, name, n_rows, n_uuids, in_main]``."""
-    named = df.withColumn("_k", name_key(F.col(name_col))).where(F.col("_k").isNotNull())
-    named = named.withColumn("_ck", F.expr("collate(_k, 'UNICODE_CI_AI')"))
-    per_name = named.groupBy("_ck", F.col(name_col).alias("name")).agg(
-        F.min("_k").alias("_k"),
+    """Names of companies that are spelled in two or more ways:
+    ``[group_key, name, n_rows, n_uuids, in_main]``."""
+    per_name = df.where(F.col(name_col).isNotNull()).groupBy(F.col(name_col).alias("name")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("uuid").alias("n_uuids"),
         F.max(F.col("in_main").cast("int")).cast("boolean").alias("in_main"))
-    groups = per_name.groupBy("_ck").agg(F.count(F.lit(1)).alias("_names"), F.min("_k").alias("group_key")) \
-        .where(F.col("_names") > 1)
-    return per_name.join(groups, "_ck").select("group_key", "name", "n_rows", "n_uuids", "in_main")
+    found = stored(companies_of(per_name), "companies")
+    several = found.groupBy("company").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("company")
+    return per_name.join(found.join(several, "company"), "name").select(F.col("company").alias("group_key"), "name", "n_rows", "n_uuids", "in_main")
+
+
+def lead_companies(leads: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``[lead_id, company_name, first_lead_id, account_uuid]``: for each of ``leads [lead_id, company_name]``
+    the first lead of the same company and, if the company is an account already, the least uuid of
+    ``accounts [uuid, name]`` that bear its name. Both are null for a lead without a usable name."""
+    named = leads.select("lead_id", F.col("company_name").alias("name"))
+    found = stored(companies_of(named.select("name").unionByName(accounts.select("name"))), "companies")
+    per_name = named.groupBy("name").agg(F.min("lead_id").alias("first_lead_id")).join(found, "name")
+    first = per_name.groupBy("company").agg(F.min("first_lead_id").alias("first_lead_id"))
+    known = accounts.join(found, "name").groupBy("company").agg(F.min("uuid").alias("account_uuid"))
+    answers = found.join(first, "company").join(known, "company", "left").drop("company")
+    return named.join(answers, "name", "left").select("lead_id", F.col("name").alias("company_name"), "first_lead_id", "account_uuid")

@@ -104,3 +104,11 @@ def test_renamed_accounts_are_followed(spark, folder, stop):
     # A second repair finds nothing left to do.
     again = repair.follow_renames(store, "2025-04-02 00:00:00")
     assert again.where("former_name is not null").count() == 0
+
+
+def test_only_clear_renames_are_followed(spark):
+    """Made-up accounts: "Old" became "New"; "Twice" was the name of two; "Kept" is still in use; "Gone" has no successor."""
+    accounts = spark.createDataFrame([("1", "New"), ("2", "Kept"), ("3", None), ("4", "Other")], f"uuid string, {NAME} string")
+    past = [("1", "Old"), ("1", "Twice"), ("2", "Twice"), ("4", "Kept"), ("3", "Gone"), ("1", "New"), ("1", "nan"), ("1", None), ("9", "Unknown"), ("1", "Old")]
+    history = spark.createDataFrame([("accounts", u, {NAME: n}) for u, n in past] + [("tech", "1", {NAME: "Tech"})], "entity string, uuid string, data map<string,string>")
+    assert [tuple(r) for r in repair.renamed_accounts(accounts, history).collect()] == [("Old", "New")]

@@ -55,7 +55,22 @@ def test_snapshot_stream_restarts_without_duplicates(spark, sf0001):
     hist = spark.read.parquet(f"{sf0001}/main_history.parquet")
     src = f"{sf0001}/main_history.parque[t]"
     first = _rows(stream_snapshot_log(spark, spark.readStream.schema(hist.schema).parquet(src),
-                                      f"{root}/state", f"{root}/ck"))
+                                      f"{root}/state", f"{root}/ck", complete=True))
     again = _rows(stream_snapshot_log(spark, spark.readStream.schema(hist.schema).parquet(src),
-                                      f"{root}/state", f"{root}/ck"))
+                                      f"{root}/state", f"{root}/ck", complete=True))
     assert len(first) > 0 and bag(again) == bag(first)
+
+
+def test_snapshots_spread_over_files_are_compared_whole(spark, odd, tmp_path):
+    """Each file ends in the middle of a snapshot, and the job restarts after every file."""
+    hist = spark.read.parquet(f"{odd}/main_history.parquet").where("entity = 'tech'").withColumn("half", F.xxhash64("uuid", F.map_entries("data")) % 2 == 0).cache()
+    times = [r[0] for r in hist.select("snapshot_at").distinct().orderBy("snapshot_at").limit(4).collect()]
+    schema = hist.drop("half").schema
+    (tmp_path / "in").mkdir()
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    for n, (last, new) in enumerate(zip([None, *times], [*times, None], strict=True)):
+        part = hist.where((F.col("snapshot_at") == F.lit(last)) & F.col("half") | (F.col("snapshot_at") == F.lit(new)) & ~F.col("half"))
+        part.drop("half").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        split = stream_snapshot_log(spark, stream, str(tmp_path / "split"), str(tmp_path / "ck1"), complete=new is None)
+    whole = stream_snapshot_log(spark, stream, str(tmp_path / "whole"), str(tmp_path / "ck2"), complete=True)
+    assert bag(_rows(split)) == bag(_rows(whole)) != []
