@@ -10,8 +10,8 @@ from snaptrail.jobs import history_jobs, sheet_jobs, sync_jobs
 
 
 @pytest.mark.parametrize("entity", ENTITIES)
-def test_sync_of_one_worksheet(spark, sf0001, odd, entity):
-    folder = odd if entity == "accounts" else sf0001  # the smaller tables have no changed account
+def test_sync_of_one_worksheet(spark, sf0001, sf001, entity):
+    folder = sf001 if entity == "accounts" else sf0001  # the smaller tables have no changed account
     got = getattr(sync_jobs, f"{entity}_sync")(spark, folder)
     assert got.columns == ["uuid", *ENTITIES[entity].context, "field_name", "old_value", "new_value", "changed_at"]
     want = [(uuid, *context, *rest) for e, uuid, context, *rest in brute.sync_all(folder) if e == entity]
