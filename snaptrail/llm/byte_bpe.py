@@ -48,12 +48,12 @@ def encode_text(text: str, ranks: bytes) -> np.ndarray:
 
     A long run of white space is one pre-token, but for its last character if text
     follows, and is merged apart from the rest."""
-    bpe, parts, at = encoding(ranks), [], 0
+    bpe, ids, at = encoding(ranks), [], 0
     for m in LONG_SPACES.finditer(text) if len(text) >= LONG else ():
         end = m.end() - (m.end() < len(text))
-        parts += [bpe.encode_to_numpy(text[at:m.start()]), encoding(ranks, "(?s:.+)").encode_to_numpy(text[m.start():end])]
+        ids += bpe.encode_ordinary(text[at:m.start()]) + encoding(ranks, "(?s:.+)").encode_ordinary(text[m.start():end])
         at = end
-    return np.concatenate([*parts, bpe.encode_to_numpy(text[at:])]) if parts else bpe.encode_to_numpy(text)
+    return np.array(ids + bpe.encode_ordinary(text[at:]), np.int32)
 
 
 @cache
@@ -61,6 +61,13 @@ def token_bytes(ranks: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
 
 
+def joined_bytes(ids: pa.ListArray, table: dict[int, bytes]) -> Iterator[bytes | None]:
+    """The bytes of each list of ids; null gives null."""
+    values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    for there, start, end in zip(ids.is_valid().to_pylist(), ends, ends[1:], strict=False):
+        yield b"".join(map(table.__getitem__, values[start:end].tolist())) if there else None
+
+
 def chunk_starts(text: str, pattern: regex.Pattern, last: bool) -> list[int]:
     """Places in a chunk where a pre-token begins after a character other than white
     space, as far as text beyond the chunk can't move them."""
@@ -107,7 +114,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 32_768, overlap
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for part in (b.slice(i, 1_000) for i in range(0, b.num_rows, 1_000)):
-                ids = [encode_text(t.as_py() or "", ranks).astype(np.int32) for t in part.column("text")]
+                ids = [encode_text(t.as_py() or "", ranks) for t in part.column("text")]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists(ids, pa.int32())], [*part.schema.names[:-1], "ids"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -132,7 +139,6 @@ def decode_ids(ids: Column, ranks: bytes) -> Column:
     valid UTF-8 where the ids are only part of a text."""
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        table = token_bytes(ranks)
-        return pa.array([None if x is None else b"".join(map(table.__getitem__, x)) for x in (v.as_py() for v in column)], pa.binary())
+        return pa.array(joined_bytes(column, token_bytes(ranks)), pa.binary())
 
     return decode(ids)
