@@ -22,3 +22,15 @@ def test_changes_read_main_tables_twice_and_history_at_most_three_times(spark):
     found = scans(history_jobs.detect_changes(spark, str(data_root() / "sf0.001")))
     assert all(found[f"{name}_main"] == 2 for name in ENTITIES)
     assert found["main_history"] <= 3
+
+
+def test_new_and_deleted_rows_are_found_without_moving_payloads(spark):
+    from snaptrail.jobs.history_jobs import replay_log
+    folder = str(data_root() / "sf0.001")
+    some = replay_log(spark, folder, kinds=("new", "deleted"))
+    joins = [line for line in some._jdf.queryExecution().optimizedPlan().toString().splitlines() if " AS _new#" in line]
+    assert not joins
+    tags = [t for e in ENTITIES.values() for t in (e.new_tag, e.deleted_tag)]
+    every = replay_log(spark, folder)
+    rows = lambda df: Counter(map(repr, df.collect()))
+    assert rows(some) == rows(every.where(every.field_name.isin(tags)))
