@@ -69,7 +69,7 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir)
     root = work_root(spark, "compact-history")
     differences, times = archive.compact(history), history.select("entity", "snapshot_at").distinct()
-    write_table(differences, f"{root}/differences", partition_by=("entity",))
+    write_table(differences, f"{root}/differences", partition_by=("entity",), gather=False)
     write_table(times, f"{root}/times")
     written = read_back(spark, f"{root}/differences", differences)
     wrong = archive.unlike(history, archive.rebuild(written, read_back(spark, f"{root}/times", times))).first()

@@ -21,7 +21,7 @@ def canonical(data: F.Column | str = "data") -> F.Column:
     """A payload as a key-sorted array of entries: comparable and groupable,
     null values kept (maps themselves support neither)."""
     d = F.col(data) if isinstance(data, str) else data
-    return F.array_sort(F.map_entries(d))
+    return F.sort_array(F.map_entries(d))
 
 
 def snapshot_row_counts(history: DataFrame) -> DataFrame:

@@ -34,3 +34,11 @@ def test_new_and_deleted_rows_are_found_without_moving_payloads(spark):
     every = replay_log(spark, folder)
     rows = lambda df: Counter(map(repr, df.collect()))
     assert rows(some) == rows(every.where(every.field_name.isin(tags)))
+
+
+def test_snapshots_are_compared_by_hashes_of_their_rows(spark):
+    from snaptrail.operators import archive
+    from snaptrail.sources.tables import read_history
+    plan = archive.compact(read_history(spark, str(data_root() / "sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(", 1)[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert keys and not any("row#" in k or "uuid#" in k for k in keys)
