@@ -36,6 +36,12 @@ def test_new_and_deleted_rows_are_found_without_moving_payloads(spark):
     assert rows(some) == rows(every.where(every.field_name.isin(tags)))
 
 
+def test_cells_of_unchanged_rows_are_not_looked_up(spark):
+    plan = history_jobs.replay_log(spark, str(data_root() / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan.split("Generate explode(", 1)[1]
+    assert "map_values(data" in below and "<=> map_values(_new" in below
+
+
 def test_snapshots_are_compared_by_hashes_of_their_rows(spark):
     from snaptrail.operators import archive
     from snaptrail.sources.tables import read_history
