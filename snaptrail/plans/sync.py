@@ -314,7 +314,7 @@ def sync_frames(store: SyncStore, spec: EntitySpec, versions, options: SyncOptio
             out = part if out is None else out.unionByName(part)
         return out
 
-    done = _resume(store, build, stop_after)
+    done = _resume(store, build, stop_after, gather=False)
     if done:
         recorded |= {r["run_ts"] for r in store.ledger().where(F.col("entity") == spec.name).select("run_ts").collect()}
     if all(ts in recorded for ts, _ in versions):
@@ -329,11 +329,11 @@ def sync_frames(store: SyncStore, spec: EntitySpec, versions, options: SyncOptio
     manifest = {"batch": batch, "options": options.__dict__, "runs": runs}
     write_text(store.spark, store.path("batches", batch, "MANIFEST.json"), json.dumps(manifest))
     _stop("manifest", stop_after)
-    _run_batch(store, manifest, build, stop_after)
+    _run_batch(store, manifest, build, stop_after, gather=False)
     return done + len(runs)
 
 
-def _resume(store, build, stop_after) -> int:
+def _resume(store, build, stop_after, gather: bool = True) -> int:
     """Finish batches that have a manifest but no completion marker. Their
     inputs are read from the staged copy when staging had completed;
     otherwise ``build`` stages them again. The options are those it began with."""
@@ -349,7 +349,7 @@ def _resume(store, build, stop_after) -> int:
         if text is None:
             continue
         manifest = json.loads(text)
-        _run_batch(store, manifest, build, stop_after)
+        _run_batch(store, manifest, build, stop_after, gather)
         n += len(manifest["runs"])
     return n
 
@@ -362,18 +362,21 @@ def _runs_frame(spark, manifest) -> DataFrame:
         "entity string, export_id bigint, run_ts timestamp_ntz, run_seq int, run string")
 
 
-def _run_batch(store: SyncStore, manifest: dict, build, stop_after: str | None) -> None:
+def _run_batch(store: SyncStore, manifest: dict, build, stop_after: str | None, gather: bool = True) -> None:
+    """Do the steps of a batch. ``gather``: rows of a run come from many tasks
+    and are brought together for staging; tables that are each a run need no shuffle."""
     spark = store.spark
     options = SyncOptions(**manifest["options"])
     b = manifest["batch"]
-    runs = _runs_frame(spark, manifest)
+    # One row per run, stored so that joins broadcast it: joined by a shuffle, all rows of a run would meet in one task.
+    runs = stored(_runs_frame(spark, manifest))
     entities = sorted({r["entity"] for r in manifest["runs"]})
     staged = store.path("batches", b, "loads")
     base = store.path("batches", b, "base_main")
     if not exists(spark, store.path("batches", b, "STAGED")):
         loads = build(runs, options).select(F.col("run_seq").cast("int"), F.col("export_id").cast("bigint"),
                                    F.col("row_no").cast("bigint"), "uuid", "data", "entity")
-        write_table(loads, staged, partition_by=("entity",))
+        write_table(loads, staged, partition_by=("entity", "run_seq"), gather=gather)
         write_table(store.main_states(entities), base, partition_by=("entity",))
         write_text(spark, store.path("batches", b, "STAGED"), "")
     _stop("staging", stop_after)

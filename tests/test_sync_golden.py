@@ -111,3 +111,17 @@ def test_restart_after_each_write_gives_the_same_tables(spark, step):
         sorted(map(tuple, ref.history().select(*cols).collect()))
     assert sorted(map(tuple, store.main("functions").collect())) == \
         sorted(map(tuple, ref.main("functions").collect()))
+
+
+def test_rows_of_a_run_do_not_meet_in_one_task(spark, monkeypatch):
+    from snaptrail.plans import sync
+    write, plans = sync.write_table, []
+
+    def watched(df, path, **how):
+        if path.endswith("/history"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, **how)
+
+    monkeypatch.setattr(sync, "write_table", watched)
+    run(spark, one_by_one=False)
+    assert plans and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
