@@ -402,7 +402,7 @@ def _run_batch(store: SyncStore, manifest: dict, build, stop_after: str | None,
     arch = archived_rows(main0, loads.select("entity", "run_seq", "uuid", "data"), runs)
     arch = arch.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
         "snapshot_at", "uuid", "data", "entity", "run")
-    write_table(arch, store.path("history"), partition_by=("entity", "run"), mode="overwrite", dynamic=True)
+    write_table(arch, store.path("history"), partition_by=("entity", "run"), mode="overwrite", dynamic=True, gather=False)
     new_keys = (store.history().where(F.col("run").isin(batch_runs) & F.col("uuid").isNotNull())
                 .select("entity", "uuid").distinct().withColumn("batch", F.lit(b)))
     write_table(new_keys, store.path("seen"), partition_by=("batch",), dynamic=True)
@@ -417,12 +417,13 @@ def _run_batch(store: SyncStore, manifest: dict, build, stop_after: str | None,
     write_table(log, store.path("change_log"), partition_by=("entity", "run"), mode="overwrite", dynamic=True)
     _stop("log", stop_after)
 
-    last = runs.groupBy("entity").agg(F.max("run_seq").alias("run_seq"))
-    final = loads.join(last, ["entity", "run_seq"], "left_semi")
+    last = {}
+    for r in manifest["runs"]:
+        last[r["entity"]] = max(last.get(r["entity"], 0), r["run_seq"] - offset[r["entity"]] + 1)
     for e in entities:
         spec = store.specs[e]
-        rows_e = final.where(F.col("entity") == e)
-        df = rows_e.select(*[F.col("data")[c].alias(c) for c in spec.columns])
+        final = loads.where((F.col("entity") == e) & (F.col("run_seq") == last[e]))
+        df = final.select(*[F.col("data")[c].alias(c) for c in spec.columns])
         df.write.mode("overwrite").parquet(store.path("main", e))
     _stop("main", stop_after)
 
