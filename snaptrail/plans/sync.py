@@ -19,8 +19,9 @@ export time then id, as one *batch*:
 4. overwrite the batch's history partitions, then its log partitions
    (idempotent per run), then each main table, then record the runs.
 
-A stopped batch is found by its manifest and finished from step 3 (or 2 when
-staging was not complete); the result equals an uninterrupted run. One writer
+Each finished step leaves a marker in the batch's folder. A stopped batch is found
+by its manifest and goes on with the first step that has none; the result equals an
+uninterrupted run. One writer
 per store is assumed. Readers of ``main`` may see a table of the batch before
 its log is recorded.
 """
@@ -336,7 +337,8 @@ def sync_frames(store: SyncStore, spec: EntitySpec, versions, options: SyncOptio
 def _resume(store, build, stop_after, gather: bool = True) -> int:
     """Finish batches that have a manifest but no completion marker. Their
     inputs are read from the staged copy when staging had completed;
-    otherwise ``build`` stages them again. The options are those it began with."""
+    otherwise ``build`` stages them again. Later steps that had completed are
+    not repeated. The options are those it began with."""
     spark = store.spark
     if not exists(spark, store.path("batches")):
         return 0
@@ -363,7 +365,7 @@ def _runs_frame(spark, manifest) -> DataFrame:
 
 
 def _run_batch(store: SyncStore, manifest: dict, build, stop_after: str | None, gather: bool = True) -> None:
-    """Do the steps of a batch. ``gather``: rows of a run come from many tasks
+    """Do the steps of a batch that aren't finished. ``gather``: rows of a run come from many tasks
     and are brought together for staging; tables that are each a run need no shuffle."""
     spark = store.spark
     options = SyncOptions(**manifest["options"])
@@ -373,12 +375,20 @@ def _run_batch(store: SyncStore, manifest: dict, build, stop_after: str | None,
     entities = sorted({r["entity"] for r in manifest["runs"]})
     staged = store.path("batches", b, "loads")
     base = store.path("batches", b, "base_main")
-    if not exists(spark, store.path("batches", b, "STAGED")):
+
+
+    def finished(mark: str) -> bool:
+        return exists(spark, store.path("batches", b, mark))
+
+    def finish(mark: str) -> None:
+        write_text(spark, store.path("batches", b, mark), "")
+
+    if not finished("STAGED"):
         loads = build(runs, options).select(F.col("run_seq").cast("int"), F.col("export_id").cast("bigint"),
                                    F.col("row_no").cast("bigint"), "uuid", "data", "entity")
         write_table(loads, staged, partition_by=("entity", "run_seq"), gather=gather)
-        write_table(store.main_states(entities), base, partition_by=("entity",))
-        write_text(spark, store.path("batches", b, "STAGED"), "")
+        write_table(store.main_states(entities), base, partition_by=("entity",), gather=False)
+        finish("STAGED")
     _stop("staging", stop_after)
 
     # The chain numbers states within the batch: main is state 0, run i of the batch is state i.
@@ -398,33 +408,41 @@ def _run_batch(store: SyncStore, manifest: dict, build, stop_after: str | None,
     hist = history.select("entity", "snapshot_at", "uuid", "data")
     specs = [store.specs[e] for e in entities]
 
-    seen = store.seen_keys(exclude_batch=b).where(F.col("entity").isin(entities))
-    arch = archived_rows(main0, loads.select("entity", "run_seq", "uuid", "data"), runs)
-    arch = arch.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
-        "snapshot_at", "uuid", "data", "entity", "run")
-    write_table(arch, store.path("history"), partition_by=("entity", "run"), mode="overwrite", dynamic=True, gather=False)
-    new_keys = (store.history().where(F.col("run").isin(batch_runs) & F.col("uuid").isNotNull())
-                .select("entity", "uuid").distinct().withColumn("batch", F.lit(b)))
-    write_table(new_keys, store.path("seen"), partition_by=("batch",), dynamic=True)
+    if not finished("ARCHIVED"):
+        store.seen_keys(exclude_batch=b)  # lists the keys archived so far, before this batch adds its own
+        arch = archived_rows(main0, loads.select("entity", "run_seq", "uuid", "data"), runs)
+        arch = arch.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
+            "snapshot_at", "uuid", "data", "entity", "run")
+        # Staged files hold one run each, so no task has rows of many runs.
+        write_table(arch, store.path("history"), partition_by=("entity", "run"), mode="overwrite", dynamic=True, gather=False)
+        new_keys = (store.history().where(F.col("run").isin(batch_runs) & F.col("uuid").isNotNull())
+                    .select("entity", "uuid").distinct().withColumn("batch", F.lit(b)))
+        write_table(new_keys, store.path("seen"), partition_by=("batch",), dynamic=True, gather=False)
+        finish("ARCHIVED")
     _stop("history", stop_after)
 
-    log = chain_log(hist, main0, runs, loads.select("entity", "run_seq", "uuid", "data"),
-                    baseline=options.baseline, new_scope=options.new_scope, fields=options.fields,
-                    seen_keys=seen, specs=specs)
-    log = log.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
-        (F.col("run_seq") + shift).cast("int").alias("run_seq"), F.col("export_id").cast("bigint"),
-        "uuid", "context", "field_name", "old_value", "new_value", "changed_at", "entity", "run")
-    write_table(log, store.path("change_log"), partition_by=("entity", "run"), mode="overwrite", dynamic=True)
+    if not finished("LOGGED"):
+        seen = store.seen_keys(exclude_batch=b).where(F.col("entity").isin(entities))
+        log = chain_log(hist, main0, runs, loads.select("entity", "run_seq", "uuid", "data"),
+                        baseline=options.baseline, new_scope=options.new_scope, fields=options.fields,
+                        seen_keys=seen, specs=specs)
+        log = log.join(runs.select("entity", "run_seq", "run"), ["entity", "run_seq"]).select(
+            (F.col("run_seq") + shift).cast("int").alias("run_seq"), F.col("export_id").cast("bigint"),
+            "uuid", "context", "field_name", "old_value", "new_value", "changed_at", "entity", "run")
+        write_table(log, store.path("change_log"), partition_by=("entity", "run"), mode="overwrite", dynamic=True)
+        finish("LOGGED")
     _stop("log", stop_after)
 
-    last = {}
-    for r in manifest["runs"]:
-        last[r["entity"]] = max(last.get(r["entity"], 0), r["run_seq"] - offset[r["entity"]] + 1)
-    for e in entities:
-        spec = store.specs[e]
-        final = loads.where((F.col("entity") == e) & (F.col("run_seq") == last[e]))
-        df = final.select(*[F.col("data")[c].alias(c) for c in spec.columns])
-        df.write.mode("overwrite").parquet(store.path("main", e))
+    if not finished("LOADED"):
+        last = {}
+        for r in manifest["runs"]:
+            last[r["entity"]] = max(last.get(r["entity"], 0), r["run_seq"] - offset[r["entity"]] + 1)
+        for e in entities:
+            spec = store.specs[e]
+            final = loads.where((F.col("entity") == e) & (F.col("run_seq") == last[e]))
+            df = final.select(*[F.col("data")[c].alias(c) for c in spec.columns])
+            df.write.mode("overwrite").parquet(store.path("main", e))
+        finish("LOADED")
     _stop("main", stop_after)
 
     counts = loads.groupBy("entity", "run_seq").agg(F.count(F.lit(1)).alias("n_rows"))

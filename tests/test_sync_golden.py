@@ -113,6 +113,15 @@ def test_restart_after_each_write_gives_the_same_tables(spark, step):
         sorted(map(tuple, ref.main("functions").collect()))
 
 
+def test_restart_keeps_what_finished_steps_wrote(spark):
+    store = SyncStore(spark, tempfile.mkdtemp(prefix="restart-"), [FUNCTIONS]).create_tables()
+    with pytest.raises(SyncStopped):
+        sync_frames(store, FUNCTIONS, frames(spark), stop_after="log")
+    before = sorted(store.history().inputFiles()), sorted(store.change_log().inputFiles())
+    sync_frames(store, FUNCTIONS, frames(spark))
+    assert (sorted(store.history().inputFiles()), sorted(store.change_log().inputFiles())) == before
+
+
 def test_rows_of_a_run_do_not_meet_in_one_task(spark, monkeypatch):
     from snaptrail.plans import sync
     write, plans = sync.write_table, []
