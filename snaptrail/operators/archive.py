@@ -28,7 +28,7 @@ def compact(history: DataFrame) -> DataFrame:
     differences = counts.select("entity", "id", step.alias("step")).where("step.at is not null") \
         .groupBy("entity", "id", F.col("step.at").alias("snapshot_at")).agg(F.sum("step.n").alias("copies")).where("copies != 0")
     distinct = rows.groupBy("entity", "id").agg(F.first(F.struct("uuid", "data")).alias("row"))
-    return differences.join(distinct, ["entity", "id"]).select("entity", "snapshot_at", "row.uuid", "row.data", "copies")
+    return differences.join(distinct, ["entity", "id"]).select("entity", "snapshot_at", "row.uuid", F.map_from_entries(canonical("row.data")).alias("data"), "copies")
 
 
 def rebuild(compacted: DataFrame, times: DataFrame) -> DataFrame:
