@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from snaptrail.llm import ngram_join, repeated_text
@@ -57,6 +58,25 @@ def test_large_blocks_are_joined_in_parts(docs, monkeypatch):
     assert Counter(map(tuple, ngram_join.similar_documents(known).collect())) == groups(known.collect())
 
 
+def test_crowds_of_near_copies_are_not_compared_pair_by_pair(monkeypatch):
+    """600 copies with a changed word each, and 300 with so many that they are linked with none."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(200)]
+    texts = [[rng.random() if i in changed else w for i, w in enumerate(words)]
+             for changed in (set(rng.sample(range(200), 1 if k % 3 else 60)) for k in range(900))]
+    sets = ngram_join.ngram_sets(pa.array([" ".join(map(str, t)) for t in texts]))
+    compared, near = [], ngram_join.Tree.near
+
+    def counted(tree, row):
+        found = near(tree, row)
+        compared.append(len(found))
+        return found
+
+    monkeypatch.setattr(ngram_join.Tree, "near", counted)
+    assert ngram_join.link(sets).tolist() == [1 if k % 3 else k for k in range(900)]
+    assert sum(compared) < 5 * len(sets)
+
+
 def test_one_of_each_group_stays(docs):
     rows = docs.where("doc_id is not null").collect()
     left = ngram_join.one_of_each_group(docs.where("doc_id is not null")).collect()
