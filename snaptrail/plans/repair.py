@@ -123,15 +123,19 @@ def erase_people(store: SyncStore, requests: DataFrame, entity: str = "prospects
     new = {
         f"main/{entity}": left(main, in_data).select(*[F.col("data")[c].alias(c) for c in spec.columns]),
         f"history/entity={entity}": left(history, in_data).select("snapshot_at", "uuid", "data", "run"),
-        f"change_log/entity={entity}": left(store.change_log().where(F.col("entity") == entity), logged("old_value"), logged("new_value")).drop("entity"),
+        f"change_log/entity={entity}": left(store.written_log().where(F.col("entity") == entity), logged("old_value"), logged("new_value")).drop("entity"),
         f"erasures/{job}": report,
     }
+    by_run = [f"history/entity={entity}", f"change_log/entity={entity}"]
+    if exists(spark, store.path("crowded_log", f"entity={entity}")):
+        by_run.append(f"crowded_log/entity={entity}")
+        new[by_run[-1]] = left(store.crowded_log().where(F.col("entity") == entity), logged("value")).drop("entity")
     if exists(spark, store.path("batches")):
         for b in list_folders(spark, store.path("batches")):
             for part in (f"batches/{b}/{t}/entity={entity}" for t in ("loads", "base_main")):
                 if exists(spark, store.path(part)):
                     new[part] = left(spark.read.parquet(store.path(part)), in_data)
-    replace_tables(store, new, {f"history/entity={entity}": "run", f"change_log/entity={entity}": "run"}, imported=entity, stop_after=stop_after)
+    replace_tables(store, new, dict.fromkeys(by_run, "run"), imported=entity, stop_after=stop_after)
     return spark.read.schema(report.schema).parquet(store.path("erasures", job))
 
 
