@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -103,6 +104,44 @@ def test_passages_in_many_surroundings_equal_brute_force(shared_passages, monkey
     test_repeated_text_equals_brute_force(shared_passages)
 
 
+def test_runs_compared_in_slices_equal_brute_force(shared_passages, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SLICE", 3_000)
+    test_repeated_text_equals_brute_force(shared_passages)
+
+
+def text_batch(texts):
+    n = len(texts)
+    return pa.RecordBatch.from_arrays([pa.array(range(n), pa.int64()), pa.array([0] * n, pa.int64()), pa.array(texts)], ["ref", "base", "text"])
+
+
+def test_long_texts_are_cut_without_losing_windows(monkeypatch):
+    monkeypatch.setattr(repeated_text, "SLICE", 1_000)
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(n)) for n in (5_000, 300, 450, 1_000, 0, 2_399)]
+    texts.append(texts[0][700:4_000])
+    found = {}
+    for ref, start, last, anchor, _ in repeated_text.sliced_runs(text_batch(texts), 200):
+        for r, a, b, h in zip(ref, start, last, anchor, strict=True):
+            for at in range(a, b + 1):
+                assert (r, at) not in found
+                found[r, at] = h
+    size = repeated_text.LENGTH
+    assert found.keys() == {(r, at) for r, t in enumerate(texts) for at in range(len(t) - size + 1)}
+    assert all(found[6, at] == found[0, at + 700] for at in range(3_300 - size + 1))
+
+
+def test_memory_does_not_grow_with_the_texts():
+    letters = np.random.default_rng(2).integers(97, 123, 3_000_000).astype(np.uint8).tobytes().decode()
+    for texts in ([letters], [letters[i:i + 3_000] for i in range(0, len(letters), 3_000)]):
+        batch = text_batch(texts)
+        tracemalloc.start()
+        for _ in repeated_text.sliced_runs(batch, 200):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 60_000_000
+
+
 def test_repeated_text_equals_brute_force(docs):
     rows, size = docs.collect(), repeated_text.LENGTH
     texts = [(r["text"] or "").encode() for r in rows]
